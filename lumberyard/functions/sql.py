@@ -8,7 +8,9 @@ aggregate; it is an Arrow-batched pandas aggregate.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import pandas_udf
 
 from lumberyard.functions.text import CONTROL_AND_SPACE
 
@@ -83,12 +85,10 @@ def register_null_skipping_mean(spark: SparkSession, name: str = "null_skipping_
 
     Batch jobs use the built-in form (``coalesce(avg(x), NaN)``), which aggregates
     partially before the shuffle; this registration gives SQL users the name."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+    spark.udf.register(name, _null_skipping_mean)
 
-    @pandas_udf("double")
-    def null_skipping_mean(values: pd.Series) -> float:
-        clean = values.dropna()
-        return float(clean.mean()) if len(clean) else float("nan")
 
-    spark.udf.register(name, null_skipping_mean)
+@pandas_udf("double")
+def _null_skipping_mean(values: pd.Series) -> float:
+    clean = values.dropna()
+    return float(clean.mean()) if len(clean) else float("nan")
