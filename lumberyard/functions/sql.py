@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from lumberyard.functions.text import CONTROL_AND_SPACE
 
@@ -88,7 +89,7 @@ def register_null_skipping_mean(spark: SparkSession, name: str = "null_skipping_
     spark.udf.register(name, _null_skipping_mean)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _null_skipping_mean(values: pd.Series) -> float:
     clean = values.dropna()
     return float(clean.mean()) if len(clean) else float("nan")

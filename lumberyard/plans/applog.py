@@ -147,3 +147,32 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated distinct active devices per log day over start and event lines."""
     kept = _kept_lines(spark, data_dir)
     return ops.approx_daily_active_devices(ops.start_log_rows(kept), ops.event_base_rows(kept))
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+_LINE_RULES_SQL = r"""
+  SELECT line_id, log_date, line,
+         coalesce(contains(line, 'start'), false) AS is_start,
+         regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, '\|+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '\|+$', ''), '|') END AS parts
+  FROM app_log"""
+
+_VALIDITY_SQL = f"""
+  SELECT line_id, log_date, line,
+         CASE WHEN is_start THEN 'topic_start' ELSE 'topic_event' END AS topic,
+         coalesce(CASE WHEN is_start THEN starts_with(t, '{{') AND ends_with(t, '}}')
+              ELSE len(parts) = 2 AND regexp_full_match(parts[1], '[0-9]{{13}}')
+                   AND starts_with(regexp_replace(parts[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '{{')
+                   AND ends_with(regexp_replace(parts[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '}}')
+              END, false) AS is_valid
+  FROM ({_LINE_RULES_SQL})"""
+
+APPLOG_CLEAN_ROUTE_SQL = f"""
+SELECT line_id, log_date, topic, line FROM ({_VALIDITY_SQL}) WHERE is_valid
+"""
+
+LOG_LINE_QUALITY_SQL = f"""
+SELECT log_date, topic, is_valid, count(*) AS lines FROM ({_VALIDITY_SQL}) GROUP BY 1, 2, 3
+"""

@@ -137,3 +137,136 @@ def normalize_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger text columns packed as a map, an array and comma text."""
     return L.pack_columns(L.ledger_rows(_cells(spark, data_dir)), L.TEXT_QUALIFIERS)
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+LATEST_CELLS_SQL = """
+SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
+FROM ledger_cells GROUP BY 1, 2, 3
+"""
+
+ROWKEY_RANGE_SCAN_SQL = """
+SELECT * FROM ledger_cells WHERE row_key >= '03' AND row_key < '05202401'
+"""
+
+ROWKEY_DATE_SCAN_SQL = """
+SELECT * FROM ledger_cells WHERE contains(row_key, '20240215')
+"""
+
+UNION_ALL_SQL = """
+SELECT * FROM ledger_cells WHERE row_key >= '00' AND row_key < '03'
+UNION ALL
+SELECT * FROM ledger_cells WHERE row_key >= '02' AND row_key < '05'
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM ledger_cells"
+
+GET_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, version, value, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS rnk
+  FROM (SELECT DISTINCT * FROM ledger_cells WHERE family = 'cf1' AND qualifier = 'AMT_CRLM'))
+WHERE rnk <= 4
+"""
+
+DELETE_LATEST_VERSION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ledger_cells),
+m AS (SELECT row_key, family, qualifier, max(version) AS mv FROM d GROUP BY 1, 2, 3)
+SELECT d.* FROM d JOIN m USING (row_key, family, qualifier)
+WHERE NOT (d.family = 'cf1' AND d.qualifier = 'AMT_CRLM' AND d.version = m.mv)
+"""
+
+_CURRENT_SQL = """
+  SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
+  FROM ledger_cells GROUP BY 1, 2, 3"""
+
+PUT_CELLS_SQL = rf"""
+WITH d AS (SELECT DISTINCT * FROM ledger_cells),
+cur AS ({_CURRENT_SQL}),
+puts AS (
+  SELECT row_key, family, qualifier, version, 'redacted' AS value FROM cur WHERE qualifier = 'REMARK'
+  UNION ALL
+  SELECT row_key, family, qualifier, version + 1,
+         regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+  FROM cur WHERE family = 'cf1' AND qualifier = 'BAL_DB')
+SELECT * FROM puts
+UNION ALL
+SELECT d.* FROM d ANTI JOIN puts USING (row_key, family, qualifier, version)
+"""
+
+COPY_COLUMN_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ledger_cells),
+cur AS ({_CURRENT_SQL}),
+puts AS (SELECT row_key, 'cf2' AS family, qualifier, version, value FROM cur
+         WHERE family = 'cf1' AND qualifier = 'NUM_CUST' AND value IS NOT NULL)
+SELECT * FROM puts
+UNION ALL
+SELECT d.* FROM d ANTI JOIN puts USING (row_key, family, qualifier, version)
+"""
+
+_LEDGER_ROWS_TEXT_SQL = """
+  SELECT row_key,
+    arg_max(value, version) FILTER (WHERE qualifier = 'NUM_ACC_CPT') AS NUM_ACC_CPT,
+    arg_max(value, version) FILTER (WHERE qualifier = 'MONTH_TR') AS MONTH_TR,
+    arg_max(value, version) FILTER (WHERE qualifier = 'NUM_CUST') AS NUM_CUST,
+    arg_max(value, version) FILTER (WHERE qualifier = 'AMT_CRLM') AS AMT_CRLM,
+    arg_max(value, version) FILTER (WHERE qualifier = 'BAL_DB') AS BAL_DB,
+    bool_or(qualifier = 'NUM_ACC_CPT') AS has_acc, bool_or(qualifier = 'MONTH_TR') AS has_month,
+    bool_or(qualifier = 'NUM_CUST') AS has_cust, bool_or(qualifier = 'AMT_CRLM') AS has_lim,
+    bool_or(qualifier = 'BAL_DB') AS has_bal
+  FROM ledger_cells
+  WHERE family = 'cf1' AND qualifier IN ('NUM_ACC_CPT', 'MONTH_TR', 'NUM_CUST', 'AMT_CRLM', 'BAL_DB')
+  GROUP BY row_key"""
+
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def _plain_num(x: str) -> str:
+    t = _TRIM.format(x=x)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DOUBLE) END"
+
+
+def _java_num(x: str) -> str:
+    t = _TRIM.format(x=x)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DOUBLE) "
+            f"WHEN regexp_full_match({t}, '[+-]?(NaN|Infinity)') "
+            f"THEN CAST(replace({t}, 'Infinity', 'inf') AS DOUBLE) END")
+
+
+LEDGER_CELLS_TO_ROWS_SQL = f"""
+SELECT row_key, NUM_ACC_CPT, MONTH_TR, NUM_CUST, {_plain_num('AMT_CRLM')} AS AMT_CRLM,
+       {_plain_num('BAL_DB')} AS BAL_DB
+FROM ({_LEDGER_ROWS_TEXT_SQL})
+"""
+
+_QUALIFYING_SQL = f"""
+  SELECT {_TRIM.format(x='NUM_ACC_CPT')} AS acc, {_TRIM.format(x='MONTH_TR')} AS month,
+         {_TRIM.format(x='NUM_CUST')} AS cust
+  FROM (SELECT *, {_java_num('AMT_CRLM')} AS lim, {_java_num('BAL_DB')} AS bal
+        FROM ({_LEDGER_ROWS_TEXT_SQL}))
+  WHERE NUM_ACC_CPT IS NOT NULL AND MONTH_TR IS NOT NULL AND NUM_CUST IS NOT NULL
+    AND AMT_CRLM IS NOT NULL AND BAL_DB IS NOT NULL
+    AND lim > 0 AND NOT isnan(lim) AND NOT isnan(bal / lim) AND bal / lim > 0.5"""
+
+SHARED_COUNTERPARTY_REPORT_SQL = f"""
+SELECT acc AS NUM_ACC_CPT, month AS MONTH_TR, count(DISTINCT cust) AS CUST_CNT_MONTH
+FROM ({_QUALIFYING_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT cust) >= 5
+"""
+
+COUNTERPARTY_REPORT_LOOKBACK_SQL = f"""
+SELECT acc AS NUM_ACC_CPT, month AS MONTH_TR, count(DISTINCT cust) AS CUST_CNT_MONTH
+FROM ({_QUALIFYING_SQL})
+WHERE regexp_full_match(month, '[0-9]{{6}}') AND month > '202308' AND month <= '202402'
+GROUP BY 1, 2 HAVING count(DISTINCT cust) >= 5
+"""
+
+NORMALIZE_LEDGER_KEYS_SQL = rf"""
+WITH r AS ({_LEDGER_ROWS_TEXT_SQL}),
+c AS (SELECT row_key,
+        regexp_replace(replace(replace({_TRIM.format(x='NUM_ACC_CPT')}, '[', ''), ']', ''),
+                       '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '|' ||
+        regexp_replace(replace(replace({_TRIM.format(x='MONTH_TR')}, '[', ''), ']', ''),
+                       '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS pair_key
+      FROM r WHERE NUM_ACC_CPT IS NOT NULL AND MONTH_TR IS NOT NULL)
+SELECT row_key, pair_key, split_part(pair_key, '|', 1) AS account,
+       split_part(pair_key, '|', 2) AS month FROM c
+"""

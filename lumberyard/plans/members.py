@@ -82,3 +82,46 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members saved as ``warehouse.members`` unless that table exists; read back."""
     catalog.ensure_namespace(spark, WAREHOUSE, new_run_dir(spark, "warehouse.db"))
     return catalog.publish_table(member_delimited_scan(spark, data_dir), WAREHOUSE, "members")
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+MEMBER_DELIMITED_SCAN_SQL = r"""
+SELECT member_id, parts[1] AS name,
+  CASE WHEN regexp_full_match(regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+')
+       THEN TRY_CAST(regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS age
+FROM (SELECT member_id,
+        CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN ['']
+             WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+             ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+      FROM member_lines)
+"""
+
+THRESHOLD_FILTER_SQL = f"SELECT * FROM ({MEMBER_DELIMITED_SCAN_SQL}) WHERE age > 20"
+
+SQL_OVER_VIEW_SQL = f"""
+SELECT age, count(*) AS members FROM ({MEMBER_DELIMITED_SCAN_SQL}) WHERE age IS NOT NULL GROUP BY age
+"""
+
+ADD_NAME_SQL = f"""
+SELECT member_id, 'Name: ' || coalesce(name, 'null') AS greeting FROM ({MEMBER_DELIMITED_SCAN_SQL})
+"""
+
+ADD_FIVE_SQL = f"""
+SELECT member_id, CAST(age + 5 AS INTEGER) AS age_plus_five FROM ({MEMBER_DELIMITED_SCAN_SQL})
+"""
+
+ROWS_TO_CELLS_SQL = f"""
+SELECT CAST(member_id AS VARCHAR) AS row_key, 'cf' AS family, 'name' AS qualifier, 1 AS version,
+       name AS value FROM ({MEMBER_DELIMITED_SCAN_SQL}) WHERE name IS NOT NULL
+UNION ALL
+SELECT CAST(member_id AS VARCHAR), 'cf', 'age', 1, CAST(age AS VARCHAR)
+FROM ({MEMBER_DELIMITED_SCAN_SQL}) WHERE age IS NOT NULL
+"""
+
+TEXT_SINK_SQL = f"""
+SELECT coalesce(name, 'null') || ',' || coalesce(CAST(age AS VARCHAR), 'null') AS value
+FROM ({MEMBER_DELIMITED_SCAN_SQL})
+"""
+
+COMPRESSED_EXPORT_SQL = MEMBER_DELIMITED_SCAN_SQL
+PUBLISH_TABLE_SQL = MEMBER_DELIMITED_SCAN_SQL

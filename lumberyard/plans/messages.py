@@ -16,3 +16,18 @@ def stamp_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledged, failed and unknown sends per topic."""
     return ops.delivery_counts(read_table(spark, data_dir, "broker_messages"))
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+STAMP_MESSAGES_SQL = """
+SELECT topic, partition, "offset", key,
+       CAST(epoch_ms("timestamp") AS VARCHAR) || ' - - - ' || coalesce(value, 'null') AS value
+FROM broker_messages
+"""
+
+DELIVERY_COUNTS_SQL = """
+SELECT topic, count(*) FILTER (WHERE delivered) AS succeeded,
+       count(*) FILTER (WHERE NOT delivered) AS failed,
+       count(*) FILTER (WHERE delivered IS NULL) AS unknown
+FROM broker_messages GROUP BY topic
+"""

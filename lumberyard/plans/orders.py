@@ -42,3 +42,27 @@ def group_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = o.select(F.array(F.col("o_orderstatus"), F.col("o_orderpriority"),
                            (F.col("o_custkey") % 10).cast("string")).alias("rec"))
     return ops.group_by_prefix(rec, "rec", 2)
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+LEFT_JOIN_SQL = """
+SELECT c.c_custkey, c.c_name, o.o_orderkey, o.o_orderstatus
+FROM customer c LEFT JOIN (SELECT * FROM orders WHERE o_orderkey % 10 = 0) o
+  ON c.c_custkey = o.o_custkey
+"""
+
+LEFT_JOIN_CHAIN_SQL = f"""
+WITH e AS (SELECT user_id, count(*) AS events,
+                  list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types
+           FROM events GROUP BY user_id)
+SELECT j.c_custkey, j.c_name, j.o_orderkey, j.o_orderstatus, e.events, e.event_types
+FROM ({LEFT_JOIN_SQL}) j LEFT JOIN e ON j.c_custkey = e.user_id
+"""
+
+GROUP_BY_PREFIX_SQL = """
+WITH r AS (SELECT [o_orderstatus, o_orderpriority, CAST(o_custkey % 10 AS VARCHAR)] AS rec
+           FROM orders
+           WHERE o_orderstatus IS NOT NULL AND o_orderpriority IS NOT NULL AND o_custkey IS NOT NULL)
+SELECT rec[1] || '|' || rec[2] AS prefix, list_sort(flatten(list(rec))) AS elements, count(*) AS n
+FROM r GROUP BY 1
+"""

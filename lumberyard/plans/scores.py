@@ -82,3 +82,60 @@ def null_skipping_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_bucket(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each row with a repeatable bucket in ``0..n-1``."""
     return ops.assign_bucket(_scores(spark, data_dir), "record_id", n)
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+TRUNCATED_AVG_BY_KEY_SQL = """
+SELECT class_name, CAST(CASE WHEN count(score) > 0
+       THEN trunc(CAST(sum(score) AS DOUBLE) / count(score)) END AS FLOAT) AS avg_score
+FROM class_scores GROUP BY class_name
+"""
+
+MAX_BY_KEY_SQL = """
+SELECT class_name, CAST(greatest(coalesce(max(score), 0), 0) AS INTEGER) AS max_score
+FROM class_scores GROUP BY class_name
+"""
+
+FIRST_BY_KEY_SQL = """
+SELECT class_name, arg_min(score, (recorded_at, record_id)) AS first_score,
+       arg_min(record_id, (recorded_at, record_id)) AS first_record_id
+FROM class_scores WHERE score IS NOT NULL GROUP BY class_name
+"""
+
+LAST_BY_KEY_SQL = """
+SELECT class_name, arg_max(score, (recorded_at, record_id)) AS last_score,
+       arg_max(record_id, (recorded_at, record_id)) AS last_record_id
+FROM class_scores WHERE score IS NOT NULL GROUP BY class_name
+"""
+
+COLLECT_BY_KEY_SQL = """
+SELECT class_name, coalesce(list_sort(list(score) FILTER (WHERE score IS NOT NULL)), []) AS scores,
+       count(*) AS n
+FROM class_scores GROUP BY class_name
+"""
+
+KEY_LOOKUP_SQL = """
+SELECT record_id, class_name, score, recorded_at FROM class_scores WHERE class_name = 'class1'
+"""
+
+SORT_BY_KEY_SQL = """
+SELECT record_id, class_name, score, recorded_at FROM class_scores ORDER BY class_name, record_id
+"""
+
+PREVIEW_SQL = """
+SELECT record_id, class_name, score, recorded_at, (SELECT count(*) FROM class_scores) AS total_rows
+FROM class_scores ORDER BY record_id LIMIT 20
+"""
+
+OBSERVED_SUM_SQL = """
+SELECT record_id, class_name, score, recorded_at FROM class_scores
+"""
+
+PARTITION_PROFILE_SQL = """
+SELECT CAST(((record_id % 8) + 8) % 8 AS INTEGER) AS partition_id, count(*) AS rows
+FROM class_scores GROUP BY 1
+"""
+
+NULL_SKIPPING_MEAN_SQL = """
+SELECT class_name, coalesce(avg(score), 'NaN'::DOUBLE) AS avg_score FROM class_scores GROUP BY 1
+"""

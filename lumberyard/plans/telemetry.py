@@ -57,3 +57,55 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.withColumn(
         "rebuilt", F.to_timestamp(F.concat_ws(" ", F.col("msg_date").cast("string"), "time_text"),
                                   "yyyy-MM-dd HH:mm:ss"))
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+_EVENT_TS_SQL = ("CASE WHEN regexp_full_match(event_time, '[0-9]{17}') "
+                 "THEN try_strptime(event_time, '%Y%m%d%H%M%S%g') END")
+_REQ_TS = "try_strptime({x}, '%Y-%m-%d %H:%M:%S:%g')"
+
+SALTED_RANGE_SCAN_SQL = f"""
+WITH t AS (SELECT *, {_EVENT_TS_SQL} AS ts FROM telemetry),
+r AS (SELECT *, {_REQ_TS.format(x='start_time')} AS s, {_REQ_TS.format(x='end_time')} AS e
+      FROM scan_requests)
+SELECT r.request_id, t.record_id, t.salt, t.event_time, t.payload
+FROM r JOIN t ON r.system_id = t.system_id AND r.station_id = t.station_id AND r.msg_id = t.msg_id
+  AND r.sink_id = t.sink_id AND r.source_id = t.source_id AND t.ts > r.s AND t.ts < r.e
+"""
+
+SALTED_SCAN_COUNTS_SQL = f"""
+WITH m AS ({SALTED_RANGE_SCAN_SQL})
+SELECT q.request_id, count(m.record_id) AS matches, count(DISTINCT m.salt) AS salts
+FROM scan_requests q LEFT JOIN m ON q.request_id = m.request_id GROUP BY q.request_id
+"""
+
+CONVERT_TIMES_SQL = f"""
+SELECT record_id, ts AS event_ts, epoch_ms(ts) AS epoch_ms,
+       strftime(ts, '%Y-%m-%d %H:%M:%S.%g') AS iso_text, strftime(ts, '%Y%m%d') AS day_text
+FROM (SELECT record_id, {_EVENT_TS_SQL} AS ts FROM telemetry)
+"""
+
+REQUEST_TIME_KEYS_SQL = f"""
+SELECT request_id, strftime({_REQ_TS.format(x='start_time')}, '%Y%m%d%H%M%S%g') AS start_key,
+       strftime({_REQ_TS.format(x='end_time')}, '%Y%m%d%H%M%S%g') AS end_key
+FROM scan_requests
+"""
+
+SHIFT_TIMES_SQL = f"""
+SELECT record_id, ts - INTERVAL 1 MONTH AS minus_month, ts + INTERVAL 2 DAY AS plus_days,
+       ts - INTERVAL 3 HOUR AS minus_hours
+FROM (SELECT record_id, {_EVENT_TS_SQL} AS ts FROM telemetry)
+"""
+
+LOOKBACK_START_SQL = f"""
+SELECT DISTINCT CAST(ts AS DATE) AS day,
+       CAST(CAST(ts AS DATE) - INTERVAL (day(ts)) DAY - INTERVAL 6 MONTH AS DATE) AS lookback
+FROM (SELECT {_EVENT_TS_SQL} AS ts FROM telemetry) WHERE ts IS NOT NULL
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT topic, partition, "offset", CAST("timestamp" AS DATE) AS msg_date,
+       strftime("timestamp", '%H:%M:%S') AS time_text, CAST(day("timestamp") AS INTEGER) AS day_of_month,
+       date_trunc('second', "timestamp") AS rebuilt
+FROM broker_messages
+"""

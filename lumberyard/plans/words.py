@@ -72,3 +72,48 @@ def message_publish(spark: SparkSession, data_dir: str, topic: str = "word_count
     out = new_run_dir(spark, "published")
     records.write.mode("errorifexists").parquet(out)
     return spark.read.schema("topic string, key string, value string, partition int").parquet(out)
+
+
+def _duck_split(text: str, delim_re: str, delim_lit: str) -> str:
+    """DuckDB form of the split rule: trailing empty pieces dropped, '' kept as one."""
+    stripped = f"regexp_replace({text}, '({delim_re})+$', '')"
+    return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {text} = '' THEN [''] "
+            f"WHEN {stripped} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({stripped}, '{delim_lit}') END")
+
+
+# DuckDB statements of the same results, used by the tests (tables as views by name).
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest({_duck_split('value', ' ', ' ')}) AS word
+  FROM broker_messages WHERE topic = 'words') GROUP BY word
+"""
+
+COMMA_TOKEN_COUNT_SQL = f"""
+SELECT token, count(*) AS count FROM (
+  SELECT unnest({_duck_split('line', ',', ',')}) AS token FROM member_lines) GROUP BY token
+"""
+
+PICK_TOKENS_SQL = f"""
+WITH p AS (SELECT partition, "offset", {_duck_split('value', ' ', ' ')} AS parts
+           FROM broker_messages WHERE topic = 'words' AND value IS NOT NULL)
+SELECT partition, "offset", 0 AS pos, parts[1] AS token FROM p WHERE len(parts) >= 1
+UNION ALL
+SELECT partition, "offset", 2 AS pos, parts[3] AS token FROM p WHERE len(parts) >= 3
+"""
+
+SPLIT_WORDS_SQL = """
+WITH p AS (
+  SELECT partition, "offset",
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, '[ \t]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(value, '[ \t]+$', ''), '[ \t]+') END AS parts
+  FROM broker_messages WHERE topic = 'words' AND value IS NOT NULL)
+SELECT partition, "offset", CAST(i - 1 AS INTEGER) AS pos, parts[i] AS world
+FROM p, range(1, len(parts) + 1) t(i)
+"""
+
+SUBSTRING_SEARCH_SQL = """
+SELECT topic, partition, "offset", key, value, "timestamp" FROM broker_messages
+WHERE contains(value, 'Hello')
+"""
