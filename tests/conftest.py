@@ -33,9 +33,10 @@ def spark():
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request) -> str:
+    """The regular small tables, and the copy with nulls, repeated rows and keys."""
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")

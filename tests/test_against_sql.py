@@ -25,4 +25,7 @@ CASES = _cases()
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, name, job, sql):
+    if name == "publish_table":
+        from lumberyard.sources.catalog import drop_table
+        drop_table(spark, members.WAREHOUSE, "members")
     assert_same(job(spark, sf_dir), duck, sql)
