@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumberyard.functions.text import is_digits, jtrim, split_tokens
+from lumberyard.functions.text import is_digits, jtrim
 
 TOPIC_START = "topic_start"
 TOPIC_EVENT = "topic_event"
@@ -64,12 +64,16 @@ def valid_start_line(line: Column) -> Column:
     return F.coalesce(json_object_shape(line), F.lit(False))
 
 
+# An event line: exactly 13 ASCII digits, '|', then one piece whose trimmed text starts
+# with '{' and ends with '}' and holds no '|', then only trailing '|' (empty pieces).
+# Equivalent to splitting on '|' with trailing empty pieces dropped and checking the
+# two pieces, but one anchored regex pass per line.
+EVENT_LINE_PATTERN = "\\A[0-9]{13}\\|[\\x00-\\x20]*\\{[^|]*\\}[\\x00-\\x20]*\\|*\\z"
+
+
 def valid_event_line(line: Column) -> Column:
     """Exactly two ``|`` pieces (trailing empty pieces dropped); 13 digits, then JSON shape."""
-    parts = split_tokens(line, "\\|")
-    head = F.get(parts, 0)
-    return F.coalesce((F.size(parts) == 2) & is_digits(head, 13)
-                      & json_object_shape(F.get(parts, 1)), F.lit(False))
+    return F.coalesce(line.rlike(EVENT_LINE_PATTERN), F.lit(False))
 
 
 def with_topic_and_validity(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -106,47 +110,66 @@ def start_log_rows(kept: DataFrame) -> DataFrame:
                     *[F.col("_f").getItem(k).alias(k) for k in START_FIELDS]))
 
 
-def _event_body(line: Column) -> tuple[Column, Column]:
+def _event_parts(line: Column) -> tuple[Column, Column]:
+    """Text before the first ``|`` and the trimmed text after it (``''`` without a pipe)."""
     pos = F.instr(line, "|")
     head = F.when(pos > 0, F.substring_index(line, "|", 1)).otherwise(line)
     body = F.when(pos > 0, F.substr(line, pos + F.lit(1))).otherwise(F.lit(""))
-    return head, body
-
-
-def base_field_columns(line: Column) -> list[Column]:
-    """``st``, the 17 common fields and ``et`` of an event line; ``''`` when unusable."""
-    head, body = _event_body(line)
-    body_t = jtrim(body)
-    parsed = F.from_json(body_t, f"struct<cm:string,et:string,{_CORRUPT}:string>", _JSON_OPTS)
-    ok = F.coalesce(json_object_shape(body_t) & parsed.isNotNull()
-                    & parsed.getField(_CORRUPT).isNull(), F.lit(False))
-    cm = F.from_json(parsed.getField("cm"), "map<string,string>")
-    cols = [F.when(ok, jtrim(head)).otherwise(F.lit("")).alias("st")]
+    return head, jtrim(body)
+
+
+def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line",
+                      et_type: str = "string") -> DataFrame:
+    """``keep`` columns plus ``_head``, ``_ok`` and the parsed body ``_j``.
+
+    The body is parsed once, in its own projection; the field lookups that follow
+    read the parsed map instead of re-parsing per field.  ``et_type`` is ``string``
+    (the raw array text) or ``array<string>`` (one JSON text per element)."""
+    head, body = _event_parts(F.col(line_col))
+    schema = f"struct<cm:map<string,string>,et:{et_type},{_CORRUPT}:string>"
+    staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
+    parsed = staged.select(*keep, "_head", json_object_shape(F.col("_body")).alias("_shape"),
+                           F.from_json(F.col("_body"), schema, _JSON_OPTS).alias("_j"))
+    ok = F.coalesce(F.col("_shape") & F.col("_j").isNotNull()
+                    & F.col(f"_j.{_CORRUPT}").isNull(), F.lit(False))
+    return parsed.select(*keep, "_head", ok.alias("_ok"), "_j")
+
+
+def base_field_columns() -> list[Column]:
+    """``st``, the 17 common fields and ``et`` from :func:`parse_event_lines` output."""
+    ok, cm = F.col("_ok"), F.col("_j.cm")
+    cols = [F.when(ok, jtrim(F.col("_head"))).otherwise(F.lit("")).alias("st")]
     cols += [F.when(ok, F.coalesce(cm.getItem(k), F.lit(""))).otherwise(F.lit("")).alias(k)
              for k in COMMON_FIELDS]
-    cols.append(F.when(ok, F.coalesce(parsed.getField("et"), F.lit(""))).otherwise(F.lit(""))
-                .alias("et"))
+    cols.append(F.when(ok, F.coalesce(F.col("_j.et"), F.lit(""))).otherwise(F.lit("")).alias("et"))
     return cols
 
 
 def event_base_rows(kept: DataFrame) -> DataFrame:
     """Kept event lines to the base table: server time, common fields, raw event array."""
-    return (kept.where(F.col("topic") == TOPIC_EVENT)
-            .select("line_id", "log_date", *base_field_columns(F.col("line"))))
+    events = kept.where(F.col("topic") == TOPIC_EVENT)
+    return (parse_event_lines(events, ["line_id", "log_date"])
+            .select("line_id", "log_date", *base_field_columns()))
 
 
 def explode_events(base: DataFrame) -> DataFrame:
-    """One row per element of ``et`` that is an object with an ``en`` field."""
+    """One row per element of ``et`` that is an object with a non-null ``en`` field.
+
+    Each element keeps its own JSON text; only ``en`` and ``ett`` are read from it."""
     arr = F.from_json(F.col("et"), "array<string>")
-    exploded = base.select("line_id", "log_date", "mid", "uid", "st",
-                           F.posexplode(arr).alias("event_pos", "event_json"))
-    elem = F.from_json(F.col("event_json"), "map<string,string>")
-    return (exploded.withColumn("_e", elem)
-            .where(F.coalesce(F.map_contains_key(F.col("_e"), "en"), F.lit(False)))
+    return _explode_elements(base.select("line_id", "log_date", "mid", "uid", "st",
+                                         F.posexplode(arr).alias("event_pos", "event_json")))
+
+
+def _explode_elements(exploded: DataFrame) -> DataFrame:
+    head = F.from_json(F.col("event_json"), "struct<en:string,ett:string>")
+    return (exploded.select("line_id", "log_date", "mid", "uid", "st", "event_pos", "event_json",
+                            head.alias("_e"))
+            .where(F.col("_e.en").isNotNull())
             .select("line_id", "log_date", "mid", "uid", "st",
                     F.col("event_pos").cast("int").alias("event_pos"),
-                    F.col("_e").getItem("en").alias("event_name"),
-                    F.col("_e").getItem("ett").alias("ett"),
+                    F.col("_e.en").alias("event_name"),
+                    F.col("_e.ett").alias("ett"),
                     "event_json"))
 
 

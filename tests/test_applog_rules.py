@@ -101,3 +101,4 @@ def test_no_python_in_log_plan(lines):
     kept = applog.clean_and_route(lines)
     plan = applog.explode_events(applog.event_base_rows(kept))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
