@@ -190,3 +190,50 @@ def test_event_tables(spark, sf_dir, reference, kind):
                                       *[r[f] for f in text_fields + int_fields])
            for r in job(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_daily_counts_and_starts(spark, sf_dir, reference):
+    from collections import Counter, defaultdict
+    kept, base, events = reference
+    day_of = {line_id: day for line_id, day, _, _ in kept}
+    ev, devs = Counter(), defaultdict(set)
+    for (line_id, _), (en, _, _) in events.items():
+        ev[(day_of[line_id], en)] += 1
+        devs[(day_of[line_id], en)].add(base[line_id][1])
+    want = {k: (n, len(devs[k])) for k, n in ev.items()}
+    got = {(r.log_date, r.event_name): (r.events, r.devices)
+           for r in applog.daily_event_kind_counts(spark, sf_dir).collect()}
+    assert got == want
+
+    starts, users = Counter(), defaultdict(set)
+    for line_id, day, topic, line in kept:
+        if topic == "topic_start":
+            obj = loads_one_object(line.strip(BLANKS))
+            if obj is not None and obj.get("mid") is not None:
+                key = (day, as_text(obj["mid"]))
+                starts[key] += 1
+                uid = as_text(obj.get("uid"))
+                if uid:
+                    users[key].add(uid)
+    want = {k: (n, len(users[k])) for k, n in starts.items()}
+    got = {(r.log_date, r.mid): (r.starts, r.users)
+           for r in applog.device_daily_starts(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_active_devices_within_ten_percent(spark, sf_dir, reference):
+    from collections import defaultdict
+    kept, base, _ = reference
+    mids = defaultdict(set)
+    for line_id, day, topic, line in kept:
+        if topic == "topic_start":
+            obj = loads_one_object(line.strip(BLANKS))
+            mid = as_text(obj.get("mid")) if obj is not None else None
+        else:
+            mid = base[line_id][1]
+        if mid:
+            mids[day].add(mid)
+    got = {r.log_date: r.devices_estimate for r in applog.approx_daily_active_devices(spark, sf_dir).collect()}
+    assert got.keys() == mids.keys()
+    for day, s in mids.items():
+        assert abs(got[day] - len(s)) <= 0.1 * len(s), day
