@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumberyard.operators import applog as ops
-from lumberyard.session import new_run_dir
+from lumberyard.session import new_run_dir, spread_if_narrow
 from lumberyard.sources.tables import read_table
 
 
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.clean_and_route(read_table(spark, data_dir, "app_log")
-                               .select("line_id", "log_date", "line"))
+    lines = spread_if_narrow(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"))
+    return ops.clean_and_route(lines)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
+                      order_col: str = "line_id") -> None:
     """Write a Parquet table with one folder per value of ``partition_cols``.
 
-    No repartition before the write: each task writes at most one file per partition
-    value it holds, which keeps a skewed day or device from landing in one task.
-    """
-    (df.write.mode("errorifexists")
+    Rows are range-partitioned on the partition columns plus ``order_col`` first:
+    each task then holds one contiguous slice and writes a file for only the few
+    partition values in it (instead of every task writing a file for every day and
+    kind), tasks are balanced by sampling, and a heavy day or kind is split over
+    several tasks rather than landing in one."""
+    clustered = df.repartitionByRange(*partition_cols, order_col)
+    (clustered.write.mode("errorifexists")
      .option("maxRecordsPerFile", 5_000_000)
      .partitionBy(*partition_cols).parquet(path))
 

@@ -59,3 +59,16 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path below the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def spread_if_narrow(df):
+    """Round-robin ``df`` over the available cores when its scan is narrower than them.
+
+    Meant for the start of CPU-heavy per-row work (JSON parsing of log lines).  A
+    large input already arrives in at least as many splits as there are cores, so
+    no shuffle is added there; a small input held in one file split is spread so
+    that the parse does not run in a single task."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
