@@ -11,7 +11,7 @@ inside whole-stage code generation and works unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumberyard.functions.text import is_digits, jtrim
@@ -218,3 +218,39 @@ def approx_daily_active_devices(starts: DataFrame, base: DataFrame,
             .where(F.col("mid").isNotNull() & (F.col("mid") != "")))
     return (mids.groupBy("log_date")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
+
+
+def late_event_lines(kept: DataFrame) -> DataFrame:
+    """Per log day and server day: kept event lines collected in a later day's file.
+
+    The server day is the UTC date of the line's 13-digit server time (before the
+    first ``|``); lines whose server day precedes their file's ``log_date`` arrived
+    late.  ``days_late`` is the gap in days."""
+    st = F.substring_index(F.col("line"), "|", 1)
+    server_day = F.to_date(F.timestamp_millis(st.cast("bigint")))
+    return (kept.where((F.col("topic") == TOPIC_EVENT) & is_digits(st, 13))
+            .select("log_date", server_day.alias("server_day"))
+            .where(F.col("server_day") < F.col("log_date"))
+            .groupBy("log_date", "server_day")
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .withColumn("days_late", F.datediff("log_date", "server_day")))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per log day: raw lines, and lines repeating the text of a line with a smaller id.
+
+    Lines are first counted per (text, day), so the window that finds each text's
+    first occurrence runs over at most one row per day of a text, however often a
+    text repeats; null lines have no text and are not repeats."""
+    per_day = (lines.where(F.col("line").isNotNull())
+               .groupBy("line", "log_date")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")))
+    first = F.min("first_id").over(Window.partitionBy("line"))
+    repeats = (per_day.withColumn("_first", first)
+               .select("log_date", (F.col("n") - F.when(F.col("first_id") == F.col("_first"), 1)
+                                    .otherwise(0)).alias("repeats"))
+               .groupBy("log_date").agg(F.sum("repeats").alias("repeated_lines")))
+    totals = lines.groupBy("log_date").agg(F.count(F.lit(1)).alias("lines"))
+    return (totals.join(repeats, "log_date", "left")
+            .select("log_date", "lines",
+                    F.coalesce("repeated_lines", F.lit(0)).cast("long").alias("repeated_lines")))

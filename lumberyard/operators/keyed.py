@@ -118,9 +118,17 @@ def observed_sum(df: DataFrame, value: str, name: str = "score_total") -> tuple[
     return df.observe(obs, F.sum(value).cast("long").alias(name)), obs
 
 
+def place_by_rule(df: DataFrame, n: int, rule: Column) -> DataFrame:
+    """Rows moved so that partition ``pmod(rule, n)`` holds them."""
+    return df.repartitionById(n, F.pmod(rule, F.lit(n)).cast("int"))
+
+
 def partition_profile(df: DataFrame, n: int, rule: Column) -> DataFrame:
-    """Place rows in ``n`` partitions by ``rule`` and count rows per partition id."""
-    placed = df.repartitionById(n, F.pmod(rule, F.lit(n)).cast("int"))
+    """Rows per partition id after placing rows by ``rule`` over ``n`` partitions.
+
+    Only the rule's value is moved (the profile needs no other column), so the
+    placement shuffle stays small; the counts are those of the full placement."""
+    placed = place_by_rule(df.select(rule.alias("_rule")), n, F.col("_rule"))
     return (placed.select(F.spark_partition_id().alias("partition_id"))
             .groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumberyard.operators import applog as ops
-from lumberyard.session import new_run_dir, spread_if_narrow
+from lumberyard.session import new_run_dir, spread_if_narrow, use_utc
 from lumberyard.sources.tables import read_table
 
 
@@ -94,6 +94,11 @@ def event_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.explode_events(event_base_frame(spark, data_dir))
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """An event table written by :func:`event_explode`."""
+    return read_partitioned(spark, path, EVENT_SCHEMA, EVENT_COLUMNS)
+
+
 def event_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of each kept event line, written partitioned by day and kind.
 
@@ -114,14 +119,17 @@ def _event_kind_job(kind: str):
                                                 + [f"`{f}` int" for f in int_fields])
               + ", log_date date")
 
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+    def job(spark: SparkSession, data_dir: str, events_path: str | None = None) -> DataFrame:
+        events = read_events(spark, events_path) if events_path else event_frame(spark, data_dir)
         out = new_run_dir(spark, f"event_{kind}")
-        write_partitioned(ops.event_kind_rows(event_frame(spark, data_dir), kind), out, ["log_date"])
+        write_partitioned(ops.event_kind_rows(events, kind), out, ["log_date"])
         return read_partitioned(spark, out, schema, columns)
 
     job.__name__ = f"{kind}_event_table"
     job.__qualname__ = job.__name__
-    job.__doc__ = f"Typed '{kind}' event table, written partitioned by log day."
+    job.__doc__ = (f"Typed '{kind}' event table, written partitioned by log day.\n\n"
+                   "With ``events_path`` (a table written by :func:`event_explode`) only the "
+                   f"'{kind}' partitions of that table are read.")
     return job
 
 
@@ -137,9 +145,12 @@ favorites_event_table = _event_kind_job("favorites")
 praise_event_table = _event_kind_job("praise")
 
 
-def daily_event_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and distinct devices per log day and event kind."""
-    return ops.daily_event_kind_counts(event_frame(spark, data_dir))
+def daily_event_kind_counts(spark: SparkSession, data_dir: str,
+                            events_path: str | None = None) -> DataFrame:
+    """Events and distinct devices per log day and event kind (from ``events_path``
+    when an event table has been written)."""
+    events = read_events(spark, events_path) if events_path else event_frame(spark, data_dir)
+    return ops.daily_event_kind_counts(events)
 
 
 def device_daily_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +191,31 @@ SELECT line_id, log_date, topic, line FROM ({_VALIDITY_SQL}) WHERE is_valid
 LOG_LINE_QUALITY_SQL = f"""
 SELECT log_date, topic, is_valid, count(*) AS lines FROM ({_VALIDITY_SQL}) GROUP BY 1, 2, 3
 """
+
+
+def late_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines that arrived in a later day's file, per log day and server day."""
+    use_utc(spark)
+    return ops.late_event_lines(_kept_lines(spark, data_dir))
+
+
+def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per log day and how many repeat an earlier line's exact text."""
+    return ops.repeated_lines(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"))
+
+
+LATE_EVENT_LINES_SQL = f"""
+WITH k AS ({APPLOG_CLEAN_ROUTE_SQL}),
+b AS (SELECT log_date, split_part(line, '|', 1) AS st FROM k WHERE topic = 'topic_event'),
+s AS (SELECT log_date, CAST(make_timestamp(CAST(st AS BIGINT) * 1000) AS DATE) AS server_day
+      FROM b WHERE regexp_full_match(st, '[0-9]{{13}}'))
+SELECT log_date, server_day, count(*) AS lines, CAST(date_diff('day', server_day, log_date) AS INTEGER) AS days_late
+FROM s WHERE server_day < log_date GROUP BY 1, 2
+"""
+
+REPEATED_LOG_LINES_SQL = """
+WITH f AS (SELECT line, min(line_id) AS first_id FROM app_log WHERE line IS NOT NULL GROUP BY line)
+SELECT a.log_date, count(*) AS lines,
+       count(*) FILTER (WHERE a.line IS NOT NULL AND a.line_id <> f.first_id) AS repeated_lines
+FROM app_log a LEFT JOIN f ON a.line = f.line GROUP BY a.log_date
+"""

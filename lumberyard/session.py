@@ -68,7 +68,9 @@ def spread_if_narrow(df):
     large input already arrives in at least as many splits as there are cores, so
     no shuffle is added there; a small input held in one file split is spread so
     that the parse does not run in a single task."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as is
+    return df.repartition(cores) if narrow else df

@@ -47,3 +47,8 @@ def duck(sf_dir):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def sf_dir_regular() -> str:
+    return os.path.join(data_root(), "sf0.01")

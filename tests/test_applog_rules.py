@@ -102,3 +102,17 @@ def test_no_python_in_log_plan(lines):
     plan = applog.explode_events(applog.event_base_rows(kept))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
+
+
+def test_event_tables_from_written_events(spark, sf_dir_regular):
+    from collections import Counter
+
+    from lumberyard.plans import applog as jobs
+    written = jobs.event_explode(spark, sf_dir_regular)
+    path = written.inputFiles()[0].split("/log_date=")[0]
+    for name in ("display_event_table", "praise_event_table"):
+        job = getattr(jobs, name)
+        assert Counter(job(spark, sf_dir_regular, events_path=path).collect()) == \
+            Counter(job(spark, sf_dir_regular).collect())
+    assert Counter(jobs.daily_event_kind_counts(spark, sf_dir_regular, events_path=path).collect()) == \
+        Counter(jobs.daily_event_kind_counts(spark, sf_dir_regular).collect())

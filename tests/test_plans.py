@@ -49,3 +49,15 @@ def test_ledger_pivot_is_one_aggregation_shuffle(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1, plan
+
+
+def test_hot_device_distinct_count_spreads_by_user(spark, sf_dir):
+    from lumberyard.plans import applog
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(applog.device_daily_starts(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Exchange hashpartitioning(log_date#" in plan
+    first = plan[plan.rindex("Exchange hashpartitioning("):].split("\n")[0]
+    assert "uid" in first, first
