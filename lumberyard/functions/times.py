@@ -54,3 +54,18 @@ def set_month_exact(ts: Column, month: int) -> Column:
 def lookback_start(day: Column, months: int = 6) -> Column:
     """Last day of the month before ``day``, minus ``months`` months (clamped)."""
     return F.add_months(F.date_sub(day, F.dayofmonth(day)), -months)
+
+
+def reformat_time(text: Column, from_format: str, to_format: str) -> Column:
+    """Time text in ``from_format`` re-rendered in ``to_format``; null when it does not parse.
+
+    ``epoch_ms`` as either format means milliseconds since 1970-01-01 UTC."""
+    if from_format == "epoch_ms":
+        ts = F.timestamp_millis(text.try_cast("bigint"))
+    elif from_format == COMPACT_FORMAT:
+        ts = parse_compact(text)
+    else:
+        ts = F.try_to_timestamp(text, F.lit(from_format))
+    if to_format == "epoch_ms":
+        return F.unix_millis(ts).cast("string")
+    return F.date_format(ts, to_format)

@@ -60,6 +60,11 @@ def rowkey_contains(cells: DataFrame, text: str) -> DataFrame:
     return cells.where(F.col("row_key").contains(text))
 
 
+def rowkey_matches(cells: DataFrame, pattern: str) -> DataFrame:
+    """All cells of rows whose key matches a regex anywhere (not anchored)."""
+    return cells.where(F.col("row_key").rlike(pattern))
+
+
 def newest_versions(cells: DataFrame, chosen: Column, n: int = 4) -> DataFrame:
     """Newest ``n`` distinct versions of every chosen cell, ``rank`` 1 = newest."""
     w = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
@@ -94,6 +99,22 @@ def _apply_puts(cells: DataFrame, make_puts) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
+def apply_puts(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """The cell table after a table of puts (cell columns); a put replaces the value
+    stored at the same coordinate, and copies collapse."""
+    tagged = (cells.select(*CELL_COLUMNS, F.lit(0).alias("_prio"))
+              .unionByName(puts.select(*CELL_COLUMNS, F.lit(1).alias("_prio"))))
+    return (tagged.groupBy(*COORD).agg(F.max_by("value", "_prio").alias("value"))
+            .select(*CELL_COLUMNS))
+
+
+def delete_newest_of(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`delete_latest_version` for the cells listed in ``keys`` (cell key columns)."""
+    chosen = keys.select(*CELL).distinct().withColumn("_chosen", F.lit(True))
+    marked = cells.join(chosen, CELL, "left")
+    return delete_latest_version(marked, F.col("_chosen"))
+
+
 def put_cells(cells: DataFrame, make_puts) -> DataFrame:
     """Apply puts derived from each cell's current version; see :func:`_apply_puts`."""
     return _apply_puts(cells, make_puts)

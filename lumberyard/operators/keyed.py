@@ -38,6 +38,12 @@ def pick_tokens(df: DataFrame, text_col: str, positions: list[int], keep: list[s
 
 # ---------------------------------------------------------------- per-key aggregates
 
+def sum_by_keys(df: DataFrame, keys: list[str], value: str | None = None, alias: str = "total") -> DataFrame:
+    """Sum of ``value`` per composite key (a count when ``value`` is None)."""
+    agg = F.count(F.lit(1)) if value is None else F.sum(value)
+    return df.groupBy(*keys).agg(agg.alias(alias))
+
+
 def truncated_avg_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     """Integer mean (sum div count, truncated toward zero), returned as float."""
     v = F.col(value)

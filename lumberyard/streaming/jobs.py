@@ -184,3 +184,21 @@ def flagged_to_table(messages_stream: DataFrame, table: str, checkpoint: str,
     w = rows.writeStream.option("checkpointLocation", checkpoint).format("parquet")
     w = _trigger(w, available_now, interval)
     return w.toTable(table)
+
+
+def jdbc_append_handler(url: str, table: str, transform=None, properties: dict[str, str] | None = None):
+    """A :func:`per_batch` handler appending each batch (after ``transform``) to a JDBC table."""
+    from lumberyard.sources.jdbc import write_table
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_table(transform(batch) if transform else batch, url, table, "append", properties)
+    return handle
+
+
+def publish_stream(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                   available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Stream ``(key, value[, partition])`` records to a Kafka topic."""
+    w = (records.writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+         .option("checkpointLocation", checkpoint))
+    return _trigger(w, available_now, interval).start()
