@@ -118,26 +118,27 @@ def _event_parts(line: Column) -> tuple[Column, Column]:
     return head, jtrim(body)
 
 
-def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line",
-                      et_type: str = "string") -> DataFrame:
-    """``keep`` columns plus ``_head``, ``_ok`` and the parsed body ``_j``.
+def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` columns plus ``_head``, ``_ok``, the parsed body ``_j`` and ``_cm``.
 
-    The body is parsed once, in its own projection; the field lookups that follow
-    read the parsed map instead of re-parsing per field.  ``et_type`` is ``string``
-    (the raw array text) or ``array<string>`` (one JSON text per element)."""
+    The body is parsed once, in its own projection, and ``cm`` is read as a map in
+    the next one; the field lookups that follow read that map instead of re-parsing
+    per field.  A ``cm`` that is not an object gives an empty field set without
+    spoiling the rest of the line."""
     head, body = _event_parts(F.col(line_col))
-    schema = f"struct<cm:map<string,string>,et:{et_type},{_CORRUPT}:string>"
+    schema = f"struct<cm:string,et:string,{_CORRUPT}:string>"
     staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
     parsed = staged.select(*keep, "_head", json_object_shape(F.col("_body")).alias("_shape"),
                            F.from_json(F.col("_body"), schema, _JSON_OPTS).alias("_j"))
     ok = F.coalesce(F.col("_shape") & F.col("_j").isNotNull()
                     & F.col(f"_j.{_CORRUPT}").isNull(), F.lit(False))
-    return parsed.select(*keep, "_head", ok.alias("_ok"), "_j")
+    return parsed.select(*keep, "_head", ok.alias("_ok"), "_j",
+                         F.from_json(F.col("_j.cm"), "map<string,string>").alias("_cm"))
 
 
 def base_field_columns() -> list[Column]:
     """``st``, the 17 common fields and ``et`` from :func:`parse_event_lines` output."""
-    ok, cm = F.col("_ok"), F.col("_j.cm")
+    ok, cm = F.col("_ok"), F.col("_cm")
     cols = [F.when(ok, jtrim(F.col("_head"))).otherwise(F.lit("")).alias("st")]
     cols += [F.when(ok, F.coalesce(cm.getItem(k), F.lit(""))).otherwise(F.lit("")).alias(k)
              for k in COMMON_FIELDS]

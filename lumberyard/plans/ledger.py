@@ -94,9 +94,15 @@ def copy_column(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_COLUMNS = ["NUM_ACC_CPT", "MONTH_TR", "CUST_CNT_MONTH"]
 
 
+def report_row_key(account, month):
+    """``<length of account>:<account>|<month>``: distinct (account, month) pairs never
+    share a key, even when an account contains ``|``."""
+    return F.format_string("%d:%s|%s", F.length(account), account, month)
+
+
 def write_report_cells(report: DataFrame, path: str, version: int) -> None:
-    """Store report rows as cf1 cells keyed ``account|month``."""
-    cells = C.rows_to_cells(report, F.concat_ws("|", "NUM_ACC_CPT", "MONTH_TR"), "cf1",
+    """Store report rows as cf1 cells, one row key per (account, month)."""
+    cells = C.rows_to_cells(report, report_row_key(F.col("NUM_ACC_CPT"), F.col("MONTH_TR")), "cf1",
                             REPORT_COLUMNS, version)
     cells.write.mode("errorifexists").parquet(path)
 

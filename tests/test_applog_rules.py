@@ -116,3 +116,10 @@ def test_event_tables_from_written_events(spark, sf_dir_regular):
             Counter(job(spark, sf_dir_regular).collect())
     assert Counter(jobs.daily_event_kind_counts(spark, sf_dir_regular, events_path=path).collect()) == \
         Counter(jobs.daily_event_kind_counts(spark, sf_dir_regular).collect())
+
+
+def test_non_object_cm_keeps_server_time(spark):
+    lines = spark.createDataFrame([(1, DAY, '1704067207179|{"cm":"plain","et":[{"en":"ad"}]}')],
+                                  "line_id bigint, log_date date, line string")
+    r = applog.event_base_rows(applog.clean_and_route(lines)).collect()[0]
+    assert r.st == "1704067207179" and r.mid == "" and '"ad"' in r.et
