@@ -1,6 +1,6 @@
 """App-log jobs against a plain-Python reading of the same rules, row by row.
 
-The reference reading uses Python's json module with number texts kept as written,
+The plain reading uses Python's json module with number texts kept as written,
 so it checks the Spark jobs' JSON handling independently."""
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def expected_events(base):
 
 
 @pytest.fixture(scope="module")
-def reference(sf_dir):
+def plain_reading(sf_dir):
     kept = kept_lines(os.path.join(sf_dir, "app_log.parquet"))
     base = expected_base(kept)
     return kept, base, expected_events(base)
@@ -130,14 +130,14 @@ def same_json(a, b):
     return json.loads(a) == json.loads(b)
 
 
-def test_clean_route(spark, sf_dir, reference):
-    kept, _, _ = reference
+def test_clean_route(spark, sf_dir, plain_reading):
+    kept, _, _ = plain_reading
     got = sorted(tuple(r) for r in applog.applog_clean_route(spark, sf_dir).collect())
     assert got == sorted(kept)
 
 
-def test_start_log_table(spark, sf_dir, reference):
-    kept, _, _ = reference
+def test_start_log_table(spark, sf_dir, plain_reading):
+    kept, _, _ = plain_reading
     want = {}
     for line_id, _, topic, line in kept:
         if topic == "topic_start":
@@ -149,8 +149,8 @@ def test_start_log_table(spark, sf_dir, reference):
     assert got == want
 
 
-def test_event_base_fields(spark, sf_dir, reference):
-    _, base, _ = reference
+def test_event_base_fields(spark, sf_dir, plain_reading):
+    _, base, _ = plain_reading
     got = {r.line_id: tuple(r[c] for c in ["st"] + ops.COMMON_FIELDS + ["et"])
            for r in applog.event_base_fields(spark, sf_dir).collect()}
     assert got.keys() == base.keys()
@@ -159,8 +159,8 @@ def test_event_base_fields(spark, sf_dir, reference):
         assert (got[k][-1] == want[-1] == "") or same_json(got[k][-1], want[-1]), k
 
 
-def test_event_explode(spark, sf_dir, reference):
-    _, _, events = reference
+def test_event_explode(spark, sf_dir, plain_reading):
+    _, _, events = plain_reading
     got = {(r.line_id, r.event_pos): r for r in applog.event_explode(spark, sf_dir).collect()}
     assert got.keys() == events.keys()
     for k, (en, ett, el) in events.items():
@@ -170,8 +170,8 @@ def test_event_explode(spark, sf_dir, reference):
 
 
 @pytest.mark.parametrize("kind", sorted(ops.EVENT_KINDS))
-def test_event_tables(spark, sf_dir, reference, kind):
-    _, base, events = reference
+def test_event_tables(spark, sf_dir, plain_reading, kind):
+    _, base, events = plain_reading
     text_fields, int_fields = ops.EVENT_KINDS[kind]
     want = {}
     for (line_id, pos), (en, ett, el) in events.items():
@@ -192,9 +192,9 @@ def test_event_tables(spark, sf_dir, reference, kind):
     assert got == want
 
 
-def test_daily_counts_and_starts(spark, sf_dir, reference):
+def test_daily_counts_and_starts(spark, sf_dir, plain_reading):
     from collections import Counter, defaultdict
-    kept, base, events = reference
+    kept, base, events = plain_reading
     day_of = {line_id: day for line_id, day, _, _ in kept}
     ev, devs = Counter(), defaultdict(set)
     for (line_id, _), (en, _, _) in events.items():
@@ -221,9 +221,9 @@ def test_daily_counts_and_starts(spark, sf_dir, reference):
     assert got == want
 
 
-def test_active_devices_within_ten_percent(spark, sf_dir, reference):
+def test_active_devices_within_ten_percent(spark, sf_dir, plain_reading):
     from collections import defaultdict
-    kept, base, _ = reference
+    kept, base, _ = plain_reading
     mids = defaultdict(set)
     for line_id, day, topic, line in kept:
         if topic == "topic_start":
