@@ -55,7 +55,8 @@ def register_log_functions(spark: SparkSession) -> None:
     """``base_field(line, key)`` and the table function ``event_rows(et)``.
 
     ``base_field`` returns ``st`` (trimmed server time), ``et`` (the raw event array)
-    or a common field of an event line, ``''`` when absent or unparsable.
+    or a common field of an event line (last occurrence of a repeated key), ``''``
+    when absent or unparsable.
     ``event_rows`` yields ``(event_pos, event_name, ett, event_json)`` per element of
     the event array that is an object with an ``en`` field."""
     body = "substr(line, instr(line, '|') + 1)"
@@ -71,7 +72,8 @@ def register_log_functions(spark: SparkSession) -> None:
         f"WHEN NOT {ok} THEN '' "
         f"WHEN key = 'st' THEN {_sql_trim(head)} "
         f"WHEN key = 'et' THEN coalesce({parsed}.et, '') "
-        f"ELSE coalesce(from_json({parsed}.cm, 'map<string,string>')[key], '') END")
+        f"ELSE coalesce(element_at(reverse(filter(map_entries(from_json({parsed}.cm, "
+        "'map<string,string>')), e -> e.key = key)), 1).value, '') END")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION event_rows(et STRING) "
         "RETURNS TABLE (event_pos INT, event_name STRING, ett STRING, event_json STRING) "

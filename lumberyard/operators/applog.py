@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumberyard.functions.jsonmaps import struct_schema
 from lumberyard.functions.text import is_digits, jtrim
 
 TOPIC_START = "topic_start"
@@ -101,13 +102,16 @@ def line_quality(lines: DataFrame) -> DataFrame:
 
 
 def start_log_rows(kept: DataFrame) -> DataFrame:
-    """Kept start lines to the 24-column start-log table (text fields as written)."""
-    fields = F.from_json(jtrim(F.col("line")), "map<string,string>")
+    """Kept start lines to the 24-column start-log table (text fields as written).
+
+    Lines whose trimmed text is not one JSON object give no row; a repeated field
+    keeps its last value."""
+    parsed = F.from_json(jtrim(F.col("line")), struct_schema(START_FIELDS, f"{_CORRUPT}:string"),
+                         _JSON_OPTS)
     return (kept.where(F.col("topic") == TOPIC_START)
-            .select("line_id", "log_date", fields.alias("_f"))
-            .where(F.col("_f").isNotNull())
-            .select("line_id", "log_date",
-                    *[F.col("_f").getItem(k).alias(k) for k in START_FIELDS]))
+            .select("line_id", "log_date", parsed.alias("_f"))
+            .where(F.col("_f").isNotNull() & F.col(f"_f.{_CORRUPT}").isNull())
+            .select("line_id", "log_date", *[F.col("_f").getField(k).alias(k) for k in START_FIELDS]))
 
 
 def _event_parts(line: Column) -> tuple[Column, Column]:
@@ -124,7 +128,8 @@ def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line")
     The body is parsed once, in its own projection, and ``cm`` is read as a map in
     the next one; the field lookups that follow read that map instead of re-parsing
     per field.  A ``cm`` that is not an object gives an empty field set without
-    spoiling the rest of the line."""
+    spoiling the rest of the line.  Fields are read as struct fields, so a repeated
+    key keeps its last value and names match case-sensitively."""
     head, body = _event_parts(F.col(line_col))
     schema = f"struct<cm:string,et:string,{_CORRUPT}:string>"
     staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
@@ -133,14 +138,14 @@ def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line")
     ok = F.coalesce(F.col("_shape") & F.col("_j").isNotNull()
                     & F.col(f"_j.{_CORRUPT}").isNull(), F.lit(False))
     return parsed.select(*keep, "_head", ok.alias("_ok"), "_j",
-                         F.from_json(F.col("_j.cm"), "map<string,string>").alias("_cm"))
+                         F.from_json(F.col("_j.cm"), struct_schema(COMMON_FIELDS)).alias("_cm"))
 
 
 def base_field_columns() -> list[Column]:
     """``st``, the 17 common fields and ``et`` from :func:`parse_event_lines` output."""
     ok, cm = F.col("_ok"), F.col("_cm")
     cols = [F.when(ok, jtrim(F.col("_head"))).otherwise(F.lit("")).alias("st")]
-    cols += [F.when(ok, F.coalesce(cm.getItem(k), F.lit(""))).otherwise(F.lit("")).alias(k)
+    cols += [F.when(ok, F.coalesce(cm.getField(k), F.lit(""))).otherwise(F.lit("")).alias(k)
              for k in COMMON_FIELDS]
     cols.append(F.when(ok, F.coalesce(F.col("_j.et"), F.lit(""))).otherwise(F.lit("")).alias("et"))
     return cols

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumberyard.functions.jsonmaps import last_wins
 from lumberyard.functions.text import jtrim
 
 _CORRUPT = "_corrupt_record"
@@ -65,7 +66,7 @@ def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
     return (messages.select("topic", "partition", "offset", parsed.alias("_j"))
             .where(F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
                    & (F.col("_j.ob_test") == flag) & F.col("_j.detail").isNotNull())
-            .select("topic", "partition", "offset", F.col("_j.detail").alias("detail")))
+            .select("topic", "partition", "offset", last_wins(F.col("_j.detail")).alias("detail")))
 
 
 def details_to_cells(details: DataFrame, family: str = "cf1") -> DataFrame:

@@ -123,3 +123,17 @@ def test_non_object_cm_keeps_server_time(spark):
                                   "line_id bigint, log_date date, line string")
     r = applog.event_base_rows(applog.clean_and_route(lines)).collect()[0]
     assert r.st == "1704067207179" and r.mid == "" and '"ad"' in r.et
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    from lumberyard.functions.sql import register_log_functions
+    rows = spark.createDataFrame(
+        [(1, DAY, '{"mid":"1","mid":"2","MID":"9","en":"start"}', "topic_start"),
+         (2, DAY, '1704067207179|{"cm":{"mid":"1","mid":"2","MID":"9"}}', "topic_event")],
+        "line_id bigint, log_date date, line string, topic string")
+    assert applog.start_log_rows(rows).collect()[0].mid == "2"
+    assert applog.event_base_rows(rows).collect()[0].mid == "2"
+    register_log_functions(spark)
+    rows.createOrReplaceTempView("repeated_key_lines")
+    got = spark.sql("SELECT base_field(line, 'mid') FROM repeated_key_lines WHERE line_id = 2").first()[0]
+    assert got == "2"
