@@ -82,3 +82,30 @@ def test_flagged_cells_keep_last_repeated_field(spark):
     assert cells == [("r", "cf1", "name", 7, " b "), ("r", "cf1", "rowKey", 7, "r")]
     cols = messages.details_to_columns(messages.flagged_details(msgs), ["name", "age", "uuid"]).collect()
     assert [tuple(r) for r in cols] == [(0, 7, "b", None, None)]
+
+
+def test_failed_handler_batch_is_replayed_after_restart(spark):
+    src, out, ckpt = (new_run_dir(spark, n) for n in ("src", "out", "ckpt"))
+    ts = dt.datetime(2024, 3, 1)
+    for i in range(3):
+        _arrive(spark, [("words", 0, i, "k", f"v{i}", ts)], MSG_SCHEMA, src)
+    calls = {"n": 0}
+
+    def flaky_append(batch, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("handler failed")
+        batch.select("topic", "partition", "offset", "key", "value").write.mode("append").parquet(out)
+
+    def start():
+        return jobs.per_batch(file_stream(spark, src, MSG_SCHEMA, files_per_batch=1), flaky_append, ckpt,
+                              available_now=True)
+    q = start()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    _run(start())
+    got = sorted(r.offset for r in spark.read.parquet(out).distinct().collect())
+    assert got == [0, 1, 2]
