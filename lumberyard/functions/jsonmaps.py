@@ -24,3 +24,12 @@ def struct_schema(fields: list[str], extra: str = "") -> str:
     """DDL of a struct of text fields (names quoted), plus optional extra fields."""
     body = ",".join(f"`{f}`:string" for f in fields)
     return f"struct<{body}{',' + extra if extra else ''}>"
+
+
+def parsed_rows(df, keep: list, parsed: Column, valid, alias: str):
+    """``keep`` columns plus ``parsed`` (as ``alias``) for rows where ``valid(parsed)``.
+
+    Rows are dropped by a generator over a zero- or one-element array instead of a
+    filter: a filter on a parsed field would be pushed below the projection with
+    the parse inlined into it, parsing every row twice or more."""
+    return df.select(*keep, F.explode(F.filter(F.array(parsed), valid)).alias(alias))

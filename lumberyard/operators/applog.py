@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumberyard.functions.jsonmaps import struct_schema
+from lumberyard.functions.jsonmaps import parsed_rows, struct_schema
 from lumberyard.functions.text import is_digits, jtrim
 
 TOPIC_START = "topic_start"
@@ -108,9 +108,9 @@ def start_log_rows(kept: DataFrame) -> DataFrame:
     keeps its last value."""
     parsed = F.from_json(jtrim(F.col("line")), struct_schema(START_FIELDS, f"{_CORRUPT}:string"),
                          _JSON_OPTS)
-    return (kept.where(F.col("topic") == TOPIC_START)
-            .select("line_id", "log_date", parsed.alias("_f"))
-            .where(F.col("_f").isNotNull() & F.col(f"_f.{_CORRUPT}").isNull())
+    starts = kept.where(F.col("topic") == TOPIC_START)
+    return (parsed_rows(starts, ["line_id", "log_date"], parsed,
+                        lambda x: x.isNotNull() & x.getField(_CORRUPT).isNull(), "_f")
             .select("line_id", "log_date", *[F.col("_f").getField(k).alias(k) for k in START_FIELDS]))
 
 
@@ -169,9 +169,8 @@ def explode_events(base: DataFrame) -> DataFrame:
 
 def _explode_elements(exploded: DataFrame) -> DataFrame:
     head = F.from_json(F.col("event_json"), "struct<en:string,ett:string>")
-    return (exploded.select("line_id", "log_date", "mid", "uid", "st", "event_pos", "event_json",
-                            head.alias("_e"))
-            .where(F.col("_e.en").isNotNull())
+    keep = ["line_id", "log_date", "mid", "uid", "st", "event_pos", "event_json"]
+    return (parsed_rows(exploded, keep, head, lambda x: x.getField("en").isNotNull(), "_e")
             .select("line_id", "log_date", "mid", "uid", "st",
                     F.col("event_pos").cast("int").alias("event_pos"),
                     F.col("_e.en").alias("event_name"),
@@ -212,17 +211,36 @@ def device_daily_starts(starts: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(uid != "", uid)).alias("users")))
 
 
-def approx_daily_active_devices(starts: DataFrame, base: DataFrame,
-                                rsd: float = 0.02) -> DataFrame:
+def line_devices(kept: DataFrame) -> DataFrame:
+    """``(log_date, mid)`` of every kept line, from one pass over the lines.
+
+    Start lines give the top-level ``mid`` of their object, event lines the ``mid``
+    of ``cm``.  Each line is parsed once, for its own kind and with only the fields
+    needed, in a projection of its own (a parse referenced several times inside a
+    conditional would be re-run per reference).  Lines that give no device
+    (unparsable, absent, null or ``''``) are dropped."""
+    line = F.col("line")
+    is_start = F.col("topic") == TOPIC_START
+    _, body = _event_parts(line)
+    parsed = kept.select(
+        "log_date",
+        F.when(is_start, F.from_json(jtrim(line), f"struct<mid:string,{_CORRUPT}:string>",
+                                     _JSON_OPTS)).alias("_s"),
+        F.when(~is_start & json_object_shape(body),
+               F.from_json(body, f"struct<cm:struct<mid:string>,{_CORRUPT}:string>",
+                           _JSON_OPTS)).alias("_e"))
+    s, e = F.col("_s"), F.col("_e")
+    mid = F.coalesce(F.when(s.getField(_CORRUPT).isNull(), s.getField("mid")),
+                     F.when(e.getField(_CORRUPT).isNull(), e.getField("cm").getField("mid")))
+    return parsed_rows(parsed, ["log_date"], mid, lambda m: m.isNotNull() & (m != ""), "mid")
+
+
+def approx_daily_active_devices(kept: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per day over start and event lines.
 
     ``rsd=0.02`` keeps the estimate well inside 10% while each group's sketch stays at
-    a few kilobytes; the two inputs are unioned and aggregated in one shuffle.
-    """
-    mids = (starts.select("log_date", "mid")
-            .unionByName(base.select("log_date", "mid"))
-            .where(F.col("mid").isNotNull() & (F.col("mid") != "")))
-    return (mids.groupBy("log_date")
+    a few kilobytes; sketches merge partially before the shuffle."""
+    return (line_devices(kept).groupBy("log_date")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
 
 

@@ -36,6 +36,17 @@ def pick_tokens(df: DataFrame, text_col: str, positions: list[int], keep: list[s
             .where(F.col("token").isNotNull()))
 
 
+# ---------------------------------------------------------------- rekeying
+
+def rekey(df: DataFrame, keys: dict[str, Column], values: dict[str, Column] | None = None,
+          constant: str | None = None) -> DataFrame:
+    """Choose and rename key and value fields; optionally attach a constant 1 column."""
+    cols = [c.alias(n) for n, c in keys.items()] + [c.alias(n) for n, c in (values or {}).items()]
+    if constant:
+        cols.append(F.lit(1).cast("long").alias(constant))
+    return df.select(*cols)
+
+
 # ---------------------------------------------------------------- per-key aggregates
 
 def sum_by_keys(df: DataFrame, keys: list[str], value: str | None = None, alias: str = "total") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumberyard.functions.jsonmaps import last_wins
+from lumberyard.functions.jsonmaps import last_wins, parsed_rows
 from lumberyard.functions.text import jtrim
 
 _CORRUPT = "_corrupt_record"
@@ -63,9 +63,10 @@ def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
     parsed = F.from_json(F.col("value"),
                          f"struct<ob_test:string,detail:map<string,string>,{_CORRUPT}:string>",
                          _JSON_OPTS)
-    return (messages.select("topic", "partition", "offset", parsed.alias("_j"))
-            .where(F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-                   & (F.col("_j.ob_test") == flag) & F.col("_j.detail").isNotNull())
+    def valid(j):
+        return (j.isNotNull() & j.getField(_CORRUPT).isNull() & (j.getField("ob_test") == flag)
+                & j.getField("detail").isNotNull())
+    return (parsed_rows(messages, ["topic", "partition", "offset"], parsed, valid, "_j")
             .select("topic", "partition", "offset", last_wins(F.col("_j.detail")).alias("detail")))
 
 

@@ -160,8 +160,7 @@ def device_daily_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active devices per log day over start and event lines."""
-    kept = _kept_lines(spark, data_dir)
-    return ops.approx_daily_active_devices(ops.start_log_rows(kept), ops.event_base_rows(kept))
+    return ops.approx_daily_active_devices(_kept_lines(spark, data_dir))
 
 
 # DuckDB statements of the same results, used by the tests (tables as views by name).

@@ -137,3 +137,15 @@ def test_repeated_keys_keep_the_last_value(spark):
     rows.createOrReplaceTempView("repeated_key_lines")
     got = spark.sql("SELECT base_field(line, 'mid') FROM repeated_key_lines WHERE line_id = 2").first()[0]
     assert got == "2"
+
+
+def test_line_devices_equal_start_and_event_devices(spark, sf_dir_regular):
+    from pyspark.sql import functions as F
+
+    from lumberyard.plans import applog as jobs
+    kept = jobs._kept_lines(spark, sf_dir_regular)
+    one_pass = applog.line_devices(kept)
+    two_pass = (applog.start_log_rows(kept).select("log_date", "mid")
+                .unionByName(applog.event_base_rows(kept).select("log_date", "mid"))
+                .where(F.col("mid").isNotNull() & (F.col("mid") != "")))
+    assert sorted(one_pass.collect()) == sorted(two_pass.collect())

@@ -61,3 +61,22 @@ def test_hot_device_distinct_count_spreads_by_user(spark, sf_dir):
     assert "Exchange hashpartitioning(log_date#" in plan
     first = plan[plan.rindex("Exchange hashpartitioning("):].split("\n")[0]
     assert "uid" in first, first
+
+
+def test_each_json_text_is_parsed_once(spark, sf_dir):
+    """A filter on a parsed field must not be pushed down with the parse inlined."""
+    from lumberyard.operators import applog, messages
+    from lumberyard.plans import applog as jobs
+    from lumberyard.sources.tables import read_table
+    kept = jobs._kept_lines(spark, sf_dir)
+    events = applog.explode_events(applog.event_base_rows(kept))
+    expected = {
+        "start": (applog.start_log_rows(kept), 1),          # the line
+        "base": (applog.event_base_rows(kept), 2),          # the body, then cm
+        "explode": (events, 4),                             # body, cm, et, each element
+        "typed": (applog.event_kind_rows(events, "ad"), 5),  # ... and the element's kv
+        "devices": (applog.line_devices(kept), 2),          # start or event form, one per line
+        "flagged": (messages.flagged_details(read_table(spark, sf_dir, "broker_messages")), 1),
+    }
+    for name, (df, n) in expected.items():
+        assert plan_of(df).count("from_json(") == n, name

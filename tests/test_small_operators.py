@@ -51,3 +51,11 @@ def test_reformat_time(spark):
                     reformat_time(F.col("t"), "yyyy-MM-dd HH:mm:ss", "epoch_ms").alias("b")).collect()
     assert got[0].a == "2019/11/30 15:16:17" and got[0].b == "1575126977000"
     assert got[1].a is None and got[1].b is None
+
+
+def test_rekey(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("1 p c u 7",)], "line string")
+    parts = F.split("line", " ")
+    got = keyed.rekey(df, {"province": F.get(parts, 1), "ad": F.get(parts, 4)}, constant="one").collect()
+    assert [tuple(r) for r in got] == [("p", "7", 1)]
