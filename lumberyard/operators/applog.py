@@ -278,3 +278,16 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return (totals.join(repeats, "log_date", "left")
             .select("log_date", "lines",
                     F.coalesce("repeated_lines", F.lit(0)).cast("long").alias("repeated_lines")))
+
+
+def hourly_event_kind_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct devices per UTC server hour and event kind.
+
+    The hour comes from the line's server time, so a line collected in a later day's
+    file is counted in the hour it was sent; events whose server time is not 13
+    digits are left out."""
+    st = F.col("st")
+    hour = F.date_trunc("hour", F.timestamp_millis(st.cast("bigint")))
+    return (events.where(is_digits(st, 13))
+            .groupBy(hour.alias("event_hour"), "event_name")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices")))

@@ -218,3 +218,11 @@ SELECT a.log_date, count(*) AS lines,
        count(*) FILTER (WHERE a.line IS NOT NULL AND a.line_id <> f.first_id) AS repeated_lines
 FROM app_log a LEFT JOIN f ON a.line = f.line GROUP BY a.log_date
 """
+
+
+def hourly_event_kind_counts(spark: SparkSession, data_dir: str,
+                             events_path: str | None = None) -> DataFrame:
+    """Events and distinct devices per UTC server hour and event kind."""
+    use_utc(spark)
+    events = read_events(spark, events_path) if events_path else event_frame(spark, data_dir)
+    return ops.hourly_event_kind_counts(events)

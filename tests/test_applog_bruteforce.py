@@ -237,3 +237,21 @@ def test_active_devices_within_ten_percent(spark, sf_dir, plain_reading):
     assert got.keys() == mids.keys()
     for day, s in mids.items():
         assert abs(got[day] - len(s)) <= 0.1 * len(s), day
+
+
+def test_hourly_event_kind_counts(spark, sf_dir, plain_reading):
+    import datetime as dt
+    from collections import Counter, defaultdict
+    _, base, events = plain_reading
+    n, devs = Counter(), defaultdict(set)
+    for (line_id, _), (en, _, _) in events.items():
+        st = base[line_id][0]
+        if re.fullmatch("[0-9]{13}", st):
+            hour = dt.datetime.fromtimestamp(int(st) // 1000, dt.timezone.utc).replace(
+                minute=0, second=0, tzinfo=None)
+            n[(hour, en)] += 1
+            devs[(hour, en)].add(base[line_id][1])
+    want = {k: (c, len(devs[k])) for k, c in n.items()}
+    got = {(r.event_hour, r.event_name): (r.events, r.devices)
+           for r in applog.hourly_event_kind_counts(spark, sf_dir).collect()}
+    assert got == want
