@@ -125,11 +125,11 @@ def _event_parts(line: Column) -> tuple[Column, Column]:
 def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """``keep`` columns plus ``_head``, ``_ok``, the parsed body ``_j`` and ``_cm``.
 
-    The body is parsed once, in its own projection, and ``cm`` is read as a map in
-    the next one; the field lookups that follow read that map instead of re-parsing
-    per field.  A ``cm`` that is not an object gives an empty field set without
-    spoiling the rest of the line.  Fields are read as struct fields, so a repeated
-    key keeps its last value and names match case-sensitively."""
+    The body is parsed once, in its own projection, and ``cm`` is read as a struct
+    of the 17 common fields in the next one; the field lookups that follow read that
+    struct instead of re-parsing per field.  A ``cm`` that is not an object gives an
+    empty field set without spoiling the rest of the line.  As struct fields, a
+    repeated key keeps its last value and names match case-sensitively."""
     head, body = _event_parts(F.col(line_col))
     schema = f"struct<cm:string,et:string,{_CORRUPT}:string>"
     staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
