@@ -11,21 +11,20 @@ from lumberyard.sources.tables import read_table
 
 
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spread_if_narrow(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"))
+    lines = spread_if_narrow(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"),
+                             by=["log_date"])
     return ops.clean_and_route(lines)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      order_col: str = "line_id") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write a Parquet table with one folder per value of ``partition_cols``.
 
-    Rows are range-partitioned on the partition columns plus ``order_col`` first:
-    each task then holds one contiguous slice and writes a file for only the few
-    partition values in it (instead of every task writing a file for every day and
-    kind), tasks are balanced by sampling, and a heavy day or kind is split over
-    several tasks rather than landing in one."""
-    clustered = df.repartitionByRange(*partition_cols, order_col)
-    (clustered.write.mode("errorifexists")
+    No shuffle before the write: log files arrive one per day, so each task holds
+    one day's lines and writes a file per (day, kind) it meets, and Spark sorts each
+    task's rows by the partition columns so only one file is open at a time.  A
+    shuffle here would move the whole table (and a range partitioner would first
+    run the JSON parsing a second time to sample it)."""
+    (df.write.mode("errorifexists")
      .option("maxRecordsPerFile", 5_000_000)
      .partitionBy(*partition_cols).parquet(path))
 
