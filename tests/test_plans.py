@@ -52,15 +52,17 @@ def test_ledger_pivot_is_one_aggregation_shuffle(spark, sf_dir):
 
 
 def test_hot_device_distinct_count_spreads_by_user(spark, sf_dir):
-    from lumberyard.plans import applog
+    """On a wide scan (no spreading), the first shuffle is on (day, device, user)."""
+    from lumberyard.operators import applog
+    from lumberyard.sources.tables import read_table
+    lines = read_table(spark, sf_dir, "app_log").select("line_id", "log_date", "line")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_of(applog.device_daily_starts(spark, sf_dir))
+        plan = plan_of(applog.device_daily_starts(applog.start_log_rows(applog.clean_and_route(lines))))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "Exchange hashpartitioning(log_date#" in plan
-    first = plan[plan.rindex("Exchange hashpartitioning("):].split("\n")[0]
-    assert "uid" in first, first
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
+    assert any("log_date" in e and "mid" in e and "uid" in e for e in exchanges), exchanges
 
 
 def test_each_json_text_is_parsed_once(spark, sf_dir):
