@@ -159,6 +159,20 @@ def read_upserted(spark, table_dir: str) -> DataFrame:
     return stored.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
+def compact_upserted(spark, table_dir: str, through_batch: int, out_dir: str) -> DataFrame:
+    """Fold batches ``<= through_batch`` of a keyed table into one snapshot.
+
+    The snapshot (newest total per key, stored under ``through_batch``) is written to
+    ``out_dir``; a reader then takes the snapshot plus the later batches, so reads
+    stop growing with the number of batches.  Nothing is deleted here."""
+    stored = spark.read.schema("word string, count bigint, batch_id bigint").parquet(table_dir)
+    snap = (stored.where(F.col("batch_id") <= through_batch)
+            .groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+            .withColumn("batch_id", F.lit(through_batch).cast("bigint")))
+    snap.write.mode("errorifexists").partitionBy("batch_id").parquet(out_dir)
+    return spark.read.schema("word string, count bigint, batch_id bigint").parquet(out_dir)
+
+
 def render_to_files(messages_stream: DataFrame, out_dir: str, checkpoint: str,
                     available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """``offset--key--value`` renderings appended by the exactly-once file sink."""

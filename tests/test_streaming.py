@@ -8,6 +8,8 @@ import datetime as dt
 from collections import Counter
 
 
+from pyspark.sql import functions as F
+
 from lumberyard.session import new_run_dir
 from lumberyard.streaming import jobs
 from lumberyard.streaming.sources import file_stream
@@ -109,3 +111,18 @@ def test_failed_handler_batch_is_replayed_after_restart(spark):
     _run(start())
     got = sorted(r.offset for r in spark.read.parquet(out).distinct().collect())
     assert got == [0, 1, 2]
+
+
+def test_compacted_snapshot_plus_later_batches_reads_the_same(spark):
+    src, out, ckpt, snap = (new_run_dir(spark, n) for n in ("src", "out", "ckpt", "snap"))
+    ts = dt.datetime(2024, 3, 1)
+    for rows in ([("words", 0, 0, "u", "a b", ts)], [("words", 0, 1, "u", "a", ts)], [("words", 0, 2, "u", "c", ts)]):
+        _arrive(spark, rows, MSG_SCHEMA, src)
+        _run(jobs.keyed_upsert_counts(file_stream(spark, src, MSG_SCHEMA), out, ckpt, available_now=True))
+    before = sorted(tuple(r) for r in jobs.read_upserted(spark, out).collect())
+    jobs.compact_upserted(spark, out, 1, snap)
+    later = spark.read.schema("word string, count bigint, batch_id bigint").parquet(out).where("batch_id > 1")
+    merged = spark.read.parquet(snap).unionByName(later)
+    after = sorted((r["word"], r["count"]) for r in merged.groupBy("word").agg(
+        F.max_by("count", "batch_id").alias("count")).collect())
+    assert before == after == [("a", 2), ("b", 1), ("c", 1)]
