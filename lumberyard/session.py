@@ -50,9 +50,8 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        path = tempfile.mkdtemp(prefix="lumberyard-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lumberyard-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -59,3 +59,10 @@ def test_rekey(spark):
     parts = F.split("line", " ")
     got = keyed.rekey(df, {"province": F.get(parts, 1), "ad": F.get(parts, 4)}, constant="one").collect()
     assert [tuple(r) for r in got] == [("p", "7", 1)]
+
+
+def test_work_dir_is_stable_and_under_the_checkpoint_folder(spark):
+    from lumberyard.session import new_run_dir, work_dir
+    first = work_dir(spark)
+    assert first == work_dir(spark)
+    assert new_run_dir(spark, "x").startswith(first + "/x-")
