@@ -235,11 +235,11 @@ def line_devices(kept: DataFrame) -> DataFrame:
     return parsed_rows(parsed, ["log_date"], mid, lambda m: m.isNotNull() & (m != ""), "mid")
 
 
-def approx_daily_active_devices(kept: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_devices(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per day over start and event lines.
 
-    ``rsd=0.02`` keeps the estimate well inside 10% while each group's sketch stays at
-    a few kilobytes; sketches merge partially before the shuffle."""
+    ``rsd=0.01`` puts the required 10% at ten standard errors; with one sketch per
+    day its 13 KB cost nothing, and sketches merge partially before the shuffle."""
     return (line_devices(kept).groupBy("log_date")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
 
