@@ -263,13 +263,15 @@ def late_event_lines(kept: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Per log day: raw lines, and lines repeating the text of a line with a smaller id.
 
-    Lines are first counted per (text, day), so the window that finds each text's
-    first occurrence runs over at most one row per day of a text, however often a
-    text repeats; null lines have no text and are not repeats."""
+    Texts are compared by their SHA-256 digest, so the shuffles carry 32 bytes per
+    line instead of texts of several kilobytes.  Lines are first counted per
+    (text, day), so the window that finds each text's first occurrence runs over at
+    most one row per day of a text, however often a text repeats; null lines have no
+    text and are not repeats."""
     per_day = (lines.where(F.col("line").isNotNull())
-               .groupBy("line", "log_date")
+               .groupBy(F.sha2(F.col("line"), 256).alias("_text"), "log_date")
                .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")))
-    first = F.min("first_id").over(Window.partitionBy("line"))
+    first = F.min("first_id").over(Window.partitionBy("_text"))
     repeats = (per_day.withColumn("_first", first)
                .select("log_date", (F.col("n") - F.when(F.col("first_id") == F.col("_first"), 1)
                                     .otherwise(0)).alias("repeats"))
