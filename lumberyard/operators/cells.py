@@ -31,6 +31,17 @@ def rows_to_cells(df: DataFrame, key: Column, family: str, columns: list[str],
                     F.lit(version).cast("bigint").alias("version"), "value"))
 
 
+def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store a cell table as Parquet ordered by row key.
+
+    Range partitioning gives each file a disjoint key range and the sort orders the
+    row groups, so a key-range scan skips files and row groups by their min/max
+    statistics instead of reading the table."""
+    (cells.repartitionByRange("row_key")
+     .sortWithinPartitions(*COORD)
+     .write.mode(mode).parquet(path))
+
+
 def latest_cells(cells: DataFrame) -> DataFrame:
     """The current version of every cell (its value may be null)."""
     return (cells.groupBy(*CELL)

@@ -104,7 +104,7 @@ def write_report_cells(report: DataFrame, path: str, version: int) -> None:
     """Store report rows as cf1 cells, one row key per (account, month)."""
     cells = C.rows_to_cells(report, report_row_key(F.col("NUM_ACC_CPT"), F.col("MONTH_TR")), "cf1",
                             REPORT_COLUMNS, version)
-    cells.write.mode("errorifexists").parquet(path)
+    C.write_cells(cells, path)
 
 
 def read_report_cells(spark: SparkSession, path: str) -> DataFrame:

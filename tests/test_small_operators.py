@@ -66,3 +66,14 @@ def test_work_dir_is_stable_and_under_the_checkpoint_folder(spark):
     first = work_dir(spark)
     assert first == work_dir(spark)
     assert new_run_dir(spark, "x").startswith(first + "/x-")
+
+
+def test_written_cells_prune_by_key(spark):
+    from lumberyard.session import new_run_dir
+    rows = [(f"{k:04d}", "cf", "q", 1, "v") for k in range(2000)]
+    path = new_run_dir(spark, "cells")
+    C.write_cells(spark.createDataFrame(rows, CELL_SCHEMA).repartition(4), path)
+    scan = C.rowkey_range(spark.read.parquet(path), "0100", "0110")
+    assert sorted(r.row_key for r in scan.collect()) == [f"{k:04d}" for k in range(100, 110)]
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(row_key,0100)" in plan
