@@ -276,3 +276,11 @@ c AS (SELECT row_key,
 SELECT row_key, pair_key, split_part(pair_key, '|', 1) AS account,
        split_part(pair_key, '|', 2) AS month FROM c
 """
+
+PACK_COLUMNS_SQL = f"""
+SELECT row_key,
+       map_from_entries(list_filter([{{'k': 'NUM_ACC_CPT', 'v': NUM_ACC_CPT}}, {{'k': 'MONTH_TR', 'v': MONTH_TR}},
+                                     {{'k': 'NUM_CUST', 'v': NUM_CUST}}], lambda x: x.v IS NOT NULL)) AS fields,
+       [NUM_ACC_CPT, MONTH_TR, NUM_CUST] AS parts, concat_ws(',', NUM_ACC_CPT, MONTH_TR, NUM_CUST) AS parts_text
+FROM ({_LEDGER_ROWS_TEXT_SQL})
+"""

@@ -109,3 +109,10 @@ SELECT topic, partition, "offset", CAST("timestamp" AS DATE) AS msg_date,
        date_trunc('second', "timestamp") AS rebuilt
 FROM broker_messages
 """
+
+SET_TIME_FIELDS_SQL = f"""
+SELECT record_id, ts + to_months(2 - month(ts)) AS set_month,
+       CASE WHEN day(ts + to_months(4 - month(ts))) = day(ts) THEN ts + to_months(4 - month(ts)) END
+         AS set_april_day
+FROM (SELECT record_id, {_EVENT_TS_SQL} AS ts FROM telemetry)
+"""

@@ -117,3 +117,9 @@ SUBSTRING_SEARCH_SQL = """
 SELECT topic, partition, "offset", key, value, "timestamp" FROM broker_messages
 WHERE contains(value, 'Hello')
 """
+
+MESSAGE_PUBLISH_SQL = f"""
+SELECT 'word_counts' AS topic, word AS key, word || ':' || CAST(count AS VARCHAR) AS value,
+       CAST(NULL AS INTEGER) AS partition
+FROM ({WORD_COUNT_SQL})
+"""
