@@ -10,43 +10,69 @@ groups; only each group's last, unfinished bin is settled between them, from cou
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lumberyard.llm.storage import stored
-from lumberyard.llm.token_counts import blocks
+from lumberyard.llm.token_counts import byte_letters
 from lumberyard.sources.tables import read_table
 
-MAX_CACHED = 300_000
+MAX_WORDS, MAX_OTHERS = 300_000, 50_000
+RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+KEEP_WHOLE = re.compile("['<\u0130\u03a3]")
 
 
 class WordEncoder(dict):
-    """Token ids of texts, for tokenizers that drop blanks and never join words across
-    them; as a mapping, remembers the ids of words as little-endian 32-bit integers."""
+    """Token ids of texts, for byte-level tokenizers that drop blanks, ignore case, and
+    never join words across blanks or letters with other characters.
+
+    As a mapping, remembers the ids of words as 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def learn(self, words: list[str]) -> None:
-        if len(self) + len(words) > MAX_CACHED:
+        self.model = self.tokenizer.model
+        self.others: dict[str, bytes] = {}
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def whole(self, text: str) -> bytes:
+        """Ids of any text, by the whole tokenizer."""
+        found = self.others.get(text)
+        if found is None:
+            if len(self.others) >= MAX_OTHERS:
+                self.others.clear()
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            self.others[text] = found
+        return found
+
+    def run(self, run: str) -> bytes:
+        """Ids of a run of letters, which needs no further splitting, or of others."""
+        if not run.isalpha():
+            return self.whole(run)
+        run = run.lower()
+        if not run.isascii():
+            run = run.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(run)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        # Contractions, strings that may be special tokens, letters whose lower case
+        # depends on their neighbours and characters that may combine stay whole.
+        if KEEP_WHOLE.search(word) or not is_normalized("NFC", word):
+            return self.whole(word)
+        if len(self) >= MAX_WORDS:
             self.clear()
-        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        self[word] = found = b"".join(map(self.run, RUNS.findall(word)))
+        return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn([w for w in set().union(*split) if w not in self])
-        try:
-            return [b"".join(map(self.__getitem__, words)) for words in split]
-        except KeyError:  # the cache was emptied to take the new words
-            self.learn([*set().union(*split)])
-            return [b"".join(map(self.__getitem__, words)) for words in split]
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -68,7 +94,7 @@ def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
         encoder = _ENCODERS[path]
         for batch in batches:
             texts = ["" if t is None else t for t in batch]
-            yield pd.Series([ids + last for block in blocks(texts) for ids in encoder.encode(block)], dtype=object)
+            yield pd.Series([encoder.encode(t) + last for t in texts], dtype=object)
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -129,7 +129,7 @@ class Splitter:
         return np.flatnonzero(begins)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Byte-level vocabularies write each byte as a printable letter: printable Latin-1
     bytes stand for themselves, the others take the code points from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -141,7 +141,7 @@ class Counter:
     """Counts the tokens of a pre-token with transitions compiled on first use."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list) -> None:
-        letters = _byte_letters()
+        letters = byte_letters()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         spelling = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items() if all(c in letters for c in t)}
         self.rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
