@@ -144,9 +144,11 @@ def fit(docs: DataFrame, key: str, text: str, label: str, sample: int = 4000, ep
     random but repeatable sample of at most ``sample`` documents (chosen by a hash of
     ``key``), a fifth of it for the temperature.  Without any such row there is no model."""
     usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(HAS_LETTER))
-    chosen = (usable.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
-                            F.xxhash64(F.lit("sample"), key).alias("at"))
-              .orderBy("at", "label", F.xxhash64("text")).limit(sample).toPandas())
+    place = F.xxhash64(F.lit("sample"), key)
+    last = usable.select(place.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
+    chosen = (usable.where(place <= F.lit(last)).limit(sample)
+              .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"), place.alias("at"))
+              .toPandas().sort_values(["at", "label", "text"]))
     if chosen.empty:
         return None
     seen, total = document_frequencies(usable, text)
