@@ -32,6 +32,8 @@ MARGIN = 0.2
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 500_000
 COLUMNS = 8192
 STEP = 2048
+#: Bits of the filter that spares most documents without candidates a second shuffle.
+FILTER_BITS = 1 << 24
 
 _random = np.random.Generator(np.random.PCG64(20))
 BYTE_KEYS = _random.integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -215,15 +217,25 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
     last = blocks.groupBy("root").agg(F.max("block").alias("last"))
     placed = blocks.join(last, "root")
 
+    # Texts are not moved: where they lie, a filter of fixed size tells which may have
+    # candidates, and only the sets of those are joined.  Its errors cost work, not results.
+    bit = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    cells = (blocks.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("cell"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 AS int)))").alias("bits")).toPandas())
+    wanted = np.zeros(FILTER_BITS // 32, np.uint32)
+    wanted[cells["cell"].astype("int64")] = cells["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["shingles"] = [shingles(value, size).tobytes() for value in batch.pop("text")]
-            yield batch
+            at = batch.pop("bit").to_numpy()
+            batch = batch[(shared.value[at // 32] >> (at % 32).astype(np.uint32)) & np.uint32(1) == 1]
+            yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingles(t, size).tobytes() for t in batch["text"]]})
 
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL")
+    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL")
+             .withColumn("bit", bit).mapInPandas(with_sets, "doc long, shingles binary"))
     sets = (placed.join(texts, "doc").join(sketches.select("doc", "packed").where("packed IS NOT NULL"), "doc")
-            .select("doc", "root", "block", "last", "packed", "text")
-            .mapInPandas(with_sets, "doc long, root long, block long, last long, packed binary, shingles binary"))
+            .select("doc", "root", "block", "last", "packed", "shingles"))
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
 
