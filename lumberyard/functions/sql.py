@@ -25,11 +25,10 @@ def _sql_trim(expr: str) -> str:
 
 def _sql_split(text: str, pattern: str) -> str:
     """SQL form of :func:`lumberyard.functions.text.split_tokens`."""
-    stripped = f"regexp_replace({text}, concat('(?:', {pattern}, ')+\\\\z'), '')"
-    return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
-            f"WHEN {text} = '' THEN array('') "
-            f"WHEN {stripped} = '' THEN CAST(array() AS ARRAY<STRING>) "
-            f"ELSE split({stripped}, {pattern}, -1) END")
+    from_end = "array_position(transform(reverse(a), p -> p <> ''), true)"
+    kept = f"slice(a, 1, CAST(CASE WHEN {from_end} > 0 THEN size(a) + 1 - {from_end} ELSE 0 END AS INT))"
+    return (f"CASE WHEN {text} = '' THEN array('') "
+            f"ELSE element_at(transform(array(split({text}, {pattern}, -1)), a -> {kept}), 1) END")
 
 
 def register_member_functions(spark: SparkSession) -> None:
@@ -58,7 +57,7 @@ def register_log_functions(spark: SparkSession) -> None:
     or a common field of an event line (last occurrence of a repeated key), ``''``
     when absent or unparsable.
     ``event_rows`` yields ``(event_pos, event_name, ett, event_json)`` per element of
-    the event array that is an object with an ``en`` field."""
+    the event array that is an object with a non-null ``en`` field."""
     body = "substr(line, instr(line, '|') + 1)"
     body_t = _sql_trim(f"CASE WHEN instr(line, '|') > 0 THEN {body} ELSE '' END")
     parsed = (f"from_json({body_t}, 'struct<cm:string,et:string,_corrupt_record:string>', "
@@ -77,10 +76,10 @@ def register_log_functions(spark: SparkSession) -> None:
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION event_rows(et STRING) "
         "RETURNS TABLE (event_pos INT, event_name STRING, ett STRING, event_json STRING) "
-        "RETURN SELECT CAST(p AS INT) AS event_pos, m['en'] AS event_name, m['ett'] AS ett, "
-        "e AS event_json FROM (SELECT p, e, from_json(e, 'map<string,string>') AS m "
+        "RETURN SELECT CAST(p AS INT) AS event_pos, m.en AS event_name, m.ett AS ett, "
+        "e AS event_json FROM (SELECT p, e, from_json(e, 'struct<en:string,ett:string>') AS m "
         "FROM (SELECT posexplode(from_json(et, 'array<string>')) AS (p, e))) "
-        "WHERE coalesce(map_contains_key(m, 'en'), false)")
+        "WHERE m.en IS NOT NULL")
 
 
 def register_null_skipping_mean(spark: SparkSession, name: str = "null_skipping_mean") -> None:

@@ -26,11 +26,15 @@ def split_tokens(col: Column | str, pattern: str) -> Column:
     delimiter gives a leading ``''``; null gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
-    return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
-            .when(c == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pattern, -1)))
+    # The pieces are bound in a one-element array, so that the text is split once.
+    cut = F.transform(F.array(F.split(c, pattern, -1)), without_empty_end)
+    return F.when(c == "", F.array(F.lit(""))).otherwise(F.element_at(cut, 1))
+
+
+def without_empty_end(pieces: Column) -> Column:
+    """An array of texts up to its last non-empty one."""
+    from_end = F.array_position(F.transform(F.reverse(pieces), lambda p: p != ""), True)
+    return F.slice(pieces, 1, F.when(from_end > 0, F.size(pieces) + 1 - from_end).otherwise(0).cast("int"))
 
 
 def is_digits(col: Column, n_min: int, n_max: int | None = None) -> Column:

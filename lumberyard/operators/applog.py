@@ -269,7 +269,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     most one row per day of a text, however often a text repeats; null lines have no
     text and are not repeats."""
     per_day = (lines.where(F.col("line").isNotNull())
-               .groupBy(F.sha2(F.col("line"), 256).alias("_text"), "log_date")
+               .groupBy(F.unhex(F.sha2(F.col("line"), 256)).alias("_text"), "log_date")
                .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")))
     first = F.min("first_id").over(Window.partitionBy("_text"))
     repeats = (per_day.withColumn("_first", first)

@@ -129,9 +129,10 @@ def null_skipping_mean(df: DataFrame, key: str, value: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rows, filters, placement
 
-def observed_sum(df: DataFrame, value: str, name: str = "score_total") -> tuple[DataFrame, Observation]:
+def observed_sum(df: DataFrame, value: str, name: str = "score_total",
+                 obs: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Pass rows through; the returned observation holds ``sum(value)`` once they are produced."""
-    obs = Observation(name)
+    obs = obs or Observation(name)
     return df.observe(obs, F.sum(value).cast("long").alias(name)), obs
 
 

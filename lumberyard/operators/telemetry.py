@@ -15,18 +15,6 @@ from lumberyard.functions import times as T
 
 CHANNEL = ["system_id", "station_id", "msg_id", "sink_id", "source_id"]
 
-# Largest request table that is broadcast to every task; above it the join shuffles.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to AQE.
-
-    The size check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def request_bounds(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", *CHANNEL,
@@ -37,13 +25,13 @@ def request_bounds(requests: DataFrame) -> DataFrame:
 def salted_range_scan(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """Every (request, telemetry row) with equal channel ids and start < t < end.
 
-    The request side is size-checked and broadcast, so the large, station-skewed
-    telemetry side is never shuffled."""
+    Spark broadcasts the requests while they are small, so the large, station-skewed
+    telemetry side is not shuffled."""
     reqs = request_bounds(requests).where(F.col("_start") < F.col("_end"))
     tel = (telemetry.select("record_id", "salt", "event_time", "payload", *CHANNEL)
            .withColumn("_t", T.parse_compact(F.col("event_time")))
            .where(F.col("_t").isNotNull()))
-    r = bounded_broadcast(reqs).alias("r")
+    r = reqs.alias("r")
     t = tel.alias("t")
     cond = [F.col(f"r.{c}") == F.col(f"t.{c}") for c in CHANNEL]
     cond += [F.col("t._t") > F.col("r._start"), F.col("t._t") < F.col("r._end")]

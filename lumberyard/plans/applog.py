@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumberyard.operators import applog as ops
-from lumberyard.session import new_run_dir, spread_if_narrow, use_utc
+from lumberyard.session import new_run_dir, use_utc
 from lumberyard.sources.tables import read_table
 
 
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spread_if_narrow(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"),
-                             by=["log_date"])
-    return ops.clean_and_route(lines)
+    return ops.clean_and_route(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -101,11 +99,15 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def event_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of each kept event line, written partitioned by day and kind.
 
+    The kind is also kept as a data column, since a folder name cannot tell an empty
+    name from a missing one.
+
     The explode is also registered for SQL as the table function ``event_rows(et)``."""
     from lumberyard.functions.sql import register_log_functions
     register_log_functions(spark)
     out = new_run_dir(spark, "events")
-    write_partitioned(event_frame(spark, data_dir), out, ["log_date", "event_name"])
+    events = event_frame(spark, data_dir).withColumn("event_kind", F.col("event_name"))
+    write_partitioned(events, out, ["log_date", "event_kind"])
     return read_partitioned(spark, out, EVENT_SCHEMA, EVENT_COLUMNS)
 
 

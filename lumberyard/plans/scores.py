@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumberyard.operators import keyed as ops
@@ -59,10 +59,10 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return ops.preview(_scores(spark, data_dir), "record_id", n)
 
 
-def observed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows unchanged; ``sum(score)`` is reported as the observation ``score_total``."""
-    df, _ = ops.observed_sum(_scores(spark, data_dir), "score", "score_total")
-    return df
+def observed_sum(spark: SparkSession, data_dir: str, total: Observation | None = None) -> DataFrame:
+    """Rows unchanged; ``sum(score)`` is reported to ``total`` as ``score_total`` once the
+    rows have been produced."""
+    return ops.observed_sum(_scores(spark, data_dir), "score", "score_total", total)[0]
 
 
 def partition_profile(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:

@@ -59,21 +59,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path below the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-
-def spread_if_narrow(df, by: list[str] | None = None):
-    """Spread ``df`` over the available cores when its scan is narrower than them.
-
-    Meant for the start of CPU-heavy per-row work (JSON parsing of log lines).  A
-    large input already arrives in at least as many splits as there are cores, so
-    no shuffle is added there; a small input held in one file split is spread so
-    that the parse does not run in a single task.  With ``by``, rows with equal
-    values stay together (as they do when each input file holds one day), so a
-    later write partitioned by those columns opens few files per task."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan as is
-    if not narrow:
-        return df
-    return df.repartition(cores, *by) if by else df.repartition(cores)

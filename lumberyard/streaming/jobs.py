@@ -104,6 +104,36 @@ def sliding_word_count(messages_stream: DataFrame, out_dir: str, checkpoint: str
     return _complete_table(counts, out_dir, checkpoint, shape, available_now, interval)
 
 
+def windowed_delivery_counts(messages_stream: DataFrame, out_dir: str, checkpoint: str,
+                             size: str = "10 minutes", watermark: str = "15 minutes",
+                             available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Succeeded and failed sends per topic and event-time window.
+
+    Each batch stores the windows it changed; :func:`read_windowed_counts` returns the
+    newest counts.  In update mode the state of a window is forgotten once the watermark
+    has passed its end; records that come later still are dropped."""
+    counts = (messages_stream.withWatermark("timestamp", watermark)
+              .groupBy("topic", F.window("timestamp", size).alias("w"))
+              .agg(F.count_if("delivered").alias("succeeded"), F.count_if(~F.col("delivered")).alias("failed"))
+              .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "succeeded", "failed"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, out_dir, batch_id)
+    w = (counts.writeStream.outputMode("update").foreachBatch(handle)
+         .option("checkpointLocation", checkpoint))
+    return _trigger(w, available_now, interval).start()
+
+
+def read_windowed_counts(spark, out_dir: str) -> DataFrame:
+    """Current counts of every window seen so far."""
+    stored = spark.read.schema("topic string, window_start timestamp, window_end timestamp, succeeded bigint, "
+                               "failed bigint, batch_id bigint").parquet(out_dir)
+    newest = F.max_by(F.struct("succeeded", "failed"), "batch_id").alias("n")
+    return (stored.groupBy("topic", "window_start", "window_end").agg(newest)
+            .select("topic", "window_start", "window_end", "n.succeeded", "n.failed"))
+
+
 def per_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
               skip_empty: bool = True, available_now: bool = False,
               interval: str | None = None) -> StreamingQuery:
