@@ -60,14 +60,25 @@ def events_to_table(lines: DataFrame, out_dir: str, checkpoint: str,
 
 def _complete_table(agg: DataFrame, out_dir: str, checkpoint: str, transform,
                     available_now: bool, interval: str | None) -> StreamingQuery:
-    """Emit the whole aggregated table after every batch, replacing the previous one."""
+    """Store the whole aggregated table after every batch, in a folder of its own.
+
+    A batch is marked as finished once its table is complete, so :func:`read_complete`
+    never sees a partial table and an earlier one stays readable if a write fails."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(out_dir)
+        _overwrite_batch(transform(batch), f"{out_dir}/tables", batch_id)
+        _overwrite_batch(batch.sparkSession.range(1), f"{out_dir}/finished", batch_id)
     w = (agg.writeStream.outputMode("complete").foreachBatch(handle)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, interval).start()
 
 
+def read_complete(spark, out_dir: str) -> DataFrame:
+    """The newest finished table of a stream that stores whole tables."""
+    finished = spark.read.schema("id bigint, batch_id bigint").parquet(f"{out_dir}/finished")
+    newest = finished.agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{out_dir}/tables/batch_id={newest}")
+
+
 def running_top_ads(lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3,
                     available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Running click counts in checkpointed state; the top-``n`` ranking is rewritten
@@ -90,8 +101,8 @@ def sliding_word_count(messages_stream: DataFrame, out_dir: str, checkpoint: str
                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Word counts per event-time window of ``size`` sliding by ``slide``.
 
-    Without ``watermark`` late records still count and window state is kept for the
-    life of the query; with it, state older than the watermark is dropped."""
+    The whole table is stored after each batch, so all windows stay in state for the
+    life of the query and late records still count, whatever the ``watermark``."""
     src = messages_stream
     if watermark:
         src = src.withWatermark("timestamp", watermark)

@@ -59,7 +59,7 @@ def test_running_top_ads_rewrites_ranking(spark):
     for part in (lines[:3], lines[3:]):
         _arrive(spark, [(x,) for x in part], "line string", src)
         _run(jobs.running_top_ads(file_stream(spark, src, "line string"), out, ckpt, 3, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("province", "ad", "clicks", "rnk").collect())
+    got = sorted(tuple(r) for r in jobs.read_complete(spark, out).select("province", "ad", "clicks", "rnk").collect())
     assert got == [("p", "10", 1, 2), ("p", "7", 2, 1), ("p", "8", 1, 3), ("q", "1", 1, 1)]
 
 
@@ -69,7 +69,7 @@ def test_sliding_windows_count_each_record_twice(spark):
     _arrive(spark, [("words", 0, 0, None, "x", t)], MSG_SCHEMA, src)
     _run(jobs.sliding_word_count(file_stream(spark, src, MSG_SCHEMA), out, ckpt, available_now=True))
     got = sorted((r.window_start.second, r.window_end.second, r.word, r["count"])
-                 for r in spark.read.parquet(out).collect())
+                 for r in jobs.read_complete(spark, out).collect())
     assert got == [(0, 6, "x", 1), (3, 9, "x", 1)]
 
 
