@@ -8,7 +8,7 @@ packed signatures are compared by counting bits: the share of equal bits, correc
 bits that agree by chance, estimates the similarity.  Only pairs that may reach the
 threshold are confirmed on their full sets.
 
-Groups have no size limit.  They are cut into blocks of bounded size, every pair of
+Groups have no size limit.  They are dealt to blocks of like size, every pair of
 blocks is compared in a task of its own, and a task returns the links of a spanning
 forest rather than all pairs.
 """
@@ -20,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumberyard.llm.key_filter import key_filter, may_hold
 from lumberyard.llm.storage import stored
 from lumberyard.sources.tables import read_table
 
@@ -32,8 +33,6 @@ MARGIN = 0.2
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 500_000
 COLUMNS = 8192
 STEP = 2048
-#: Bits of the filter that spares most documents without candidates a second shuffle.
-FILTER_BITS = 1 << 24
 
 _random = np.random.Generator(np.random.PCG64(20))
 BYTE_KEYS = _random.integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -207,33 +206,27 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
     candidates = banded.join(hubs, "band").where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b"))
     groups = components(candidates)
 
-    # Blocks of a group: documents in order, cut by number and by shingles.
-    ordered = Window.partitionBy("root").orderBy("doc")
+    # Blocks of a group: a hash deals its documents to as many as their number and shingles need.
     weight = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_DOCS))
-    blocks = stored(
-        members.where("doc = first").select("doc", "n_shingles").distinct()
-        .join(groups, F.col("doc") == F.col("node"))
-        .select("doc", "root", F.floor((F.sum(weight).over(ordered) - weight) / BLOCK_SHINGLES).alias("block")), "blocks")
-    last = blocks.groupBy("root").agg(F.max("block").alias("last"))
-    placed = blocks.join(last, "root")
-
-    # Texts are not moved: where they lie, a filter of fixed size tells which may have
-    # candidates, and only the sets of those are joined.  Its errors cost work, not results.
-    bit = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
-    cells = (blocks.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 AS int)))").alias("bits")).toPandas())
-    wanted = np.zeros(FILTER_BITS // 32, np.uint32)
-    wanted[cells["cell"].astype("int64")] = cells["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    grouped = stored(members.where("doc = first").select("doc", weight.alias("weight")).distinct()
+                     .join(groups, F.col("doc") == F.col("node")).select("doc", "root", "weight"), "groups")
+    large = (grouped.groupBy("root").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+             .where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    placed = (grouped.join(large, "root", "left")
+              .select("doc", "root", F.pmod(F.xxhash64("doc"), blocks).alias("block"), (blocks - 1).alias("last")))
+
+    # Texts are not moved: where they lie, a filter tells which may have candidates, and only
+    # the sets of those are joined.
+    wanted = key_filter(grouped.select(F.xxhash64("doc").alias("hash")), "hash")
 
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = batch.pop("bit").to_numpy()
-            batch = batch[(shared.value[at // 32] >> (at % 32).astype(np.uint32)) & np.uint32(1) == 1]
+            batch = batch[may_hold(wanted.value, batch["hash"].to_numpy())]
             yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingles(t, size).tobytes() for t in batch["text"]]})
 
     texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL")
-             .withColumn("bit", bit).mapInPandas(with_sets, "doc long, shingles binary"))
+             .withColumn("hash", F.xxhash64("doc")).mapInPandas(with_sets, "doc long, shingles binary"))
     sets = (placed.join(texts, "doc").join(sketches.select("doc", "packed").where("packed IS NOT NULL"), "doc")
             .select("doc", "root", "block", "last", "packed", "shingles"))
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
