@@ -214,3 +214,19 @@ def test_search_equals_brute_force(spark):
         got = [r["score"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == query]
         assert np.allclose(got, expected)
 
+
+
+def test_search_opens_further_blocks_and_keeps_ties(spark, monkeypatch):
+    """Several shards, blocks and parts of queries; repeated texts tie, the smaller key first."""
+    rng = random.Random(10)
+    vocabulary = words(rng, 200)
+    texts = [" ".join(rng.choices(vocabulary, k=30)) for _ in range(150)] * 3
+    docs = docs_of(spark, texts)
+    one = sorted(search.top_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id").collect())
+    monkeypatch.setattr(search, "SHARD_WORDS", 4000)
+    monkeypatch.setattr(search, "QUERIES", 10)
+    monkeypatch.setattr(search, "BLOCK", 2)
+    assert one == sorted(search.top_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id").collect())
+    best = {r["query_id"]: r["doc_id"] for r in one if r["rank"] == 1}
+    assert all(found == (query % 150 if query >= 150 else query + 150) for query, found in best.items())
+    assert not search.top_documents(docs.limit(0), docs.limit(0), "doc_id").collect()
