@@ -26,6 +26,22 @@ def struct_schema(fields: list[str], extra: str = "") -> str:
     return f"struct<{body}{',' + extra if extra else ''}>"
 
 
+def single_object_sql(text: str) -> str:
+    """SQL text that makes the JSON object ``text`` the first element of an array, without
+    surplus closing braces after it.
+
+    A JSON reader stops after the first value and ignores what follows.  Here an empty
+    object follows, so a text with anything else after its own object does not give an
+    array of two elements.  Only texts that end in two braces can have a surplus; in
+    those, braces outside strings are counted."""
+    marks = r"""regexp_replace(replace(replace(t, '\\\\', ''), '\\"', ''), '"[^"]*"', '')"""
+    surplus = f"transform(array({marks}), m -> greatest(0, length(replace(m, '{{', '')) - length(replace(m, '}}', ''))))[0]"
+    kept = f"concat(substring_index(t, '}}', length(t) - length(replace(t, '}}', '')) - {surplus}), '}}')"
+    cut = f"transform(array({kept}), k -> concat('[', k, replace(substr(t, length(k) + 1), '}}', ' '), ',{{}}]'))[0]"
+    return (f"transform(array({text}), t -> CASE WHEN t rlike '[}}][\\\\x00-\\\\x20]*[}}]$' THEN {cut} "
+            "ELSE concat('[', t, ',{}]') END)[0]")
+
+
 def parsed_rows(df, keep: list, parsed: Column, valid, alias: str):
     """``keep`` columns plus ``parsed`` (as ``alias``) for rows where ``valid(parsed)``.
 

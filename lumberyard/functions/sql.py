@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from lumberyard.functions.jsonmaps import single_object_sql
 from lumberyard.functions.text import CONTROL_AND_SPACE
 
 # SQL text of a JVM-style trim: strip U+0000-U+0020 at both ends.
@@ -60,10 +61,9 @@ def register_log_functions(spark: SparkSession) -> None:
     the event array that is an object with a non-null ``en`` field."""
     body = "substr(line, instr(line, '|') + 1)"
     body_t = _sql_trim(f"CASE WHEN instr(line, '|') > 0 THEN {body} ELSE '' END")
-    parsed = (f"from_json({body_t}, 'struct<cm:string,et:string,_corrupt_record:string>', "
-              "map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_corrupt_record'))")
-    ok = (f"coalesce(startswith({body_t}, '{{') AND endswith({body_t}, '}}') "
-          f"AND {parsed} IS NOT NULL AND {parsed}._corrupt_record IS NULL, false)")
+    rows = f"from_json({single_object_sql(body_t)}, 'array<struct<cm:string,et:string>>')"
+    parsed = f"get({rows}, 0)"
+    ok = f"coalesce(startswith({body_t}, '{{') AND endswith({body_t}, '}}') AND size({rows}) = 2, false)"
     head = "CASE WHEN instr(line, '|') > 0 THEN substring_index(line, '|', 1) ELSE line END"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION base_field(line STRING, key STRING) "

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumberyard.functions.jsonmaps import parsed_rows, struct_schema
+from lumberyard.functions.jsonmaps import parsed_rows, single_object_sql, struct_schema
 from lumberyard.functions.text import is_digits, jtrim
 
 TOPIC_START = "topic_start"
@@ -46,9 +46,6 @@ EVENT_KINDS: dict[str, tuple[list[str], list[str]]] = {
     "praise": (["add_time"], ["id", "userid", "target_id", "type"]),
 }
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
 
 def is_start_line(line: Column) -> Column:
     """Routing test: a line mentioning ``start`` anywhere is a start line."""
@@ -106,12 +103,10 @@ def start_log_rows(kept: DataFrame) -> DataFrame:
 
     Lines whose trimmed text is not one JSON object give no row; a repeated field
     keeps its last value."""
-    parsed = F.from_json(jtrim(F.col("line")), struct_schema(START_FIELDS, f"{_CORRUPT}:string"),
-                         _JSON_OPTS)
-    starts = kept.where(F.col("topic") == TOPIC_START)
-    return (parsed_rows(starts, ["line_id", "log_date"], parsed,
-                        lambda x: x.isNotNull() & x.getField(_CORRUPT).isNull(), "_f")
-            .select("line_id", "log_date", *[F.col("_f").getField(k).alias(k) for k in START_FIELDS]))
+    starts = kept.where(F.col("topic") == TOPIC_START).select("line_id", "log_date", jtrim(F.col("line")).alias("_body"))
+    parsed = F.from_json(F.expr(single_object_sql("_body")), f"array<{struct_schema(START_FIELDS)}>")
+    return (parsed_rows(starts, ["line_id", "log_date"], parsed, lambda x: F.size(x) == 2, "_f")
+            .select("line_id", "log_date", *[F.col("_f")[0].getField(k).alias(k) for k in START_FIELDS]))
 
 
 def _event_parts(line: Column) -> tuple[Column, Column]:
@@ -131,14 +126,12 @@ def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line")
     empty field set without spoiling the rest of the line.  As struct fields, a
     repeated key keeps its last value and names match case-sensitively."""
     head, body = _event_parts(F.col(line_col))
-    schema = f"struct<cm:string,et:string,{_CORRUPT}:string>"
     staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
     parsed = staged.select(*keep, "_head", json_object_shape(F.col("_body")).alias("_shape"),
-                           F.from_json(F.col("_body"), schema, _JSON_OPTS).alias("_j"))
-    ok = F.coalesce(F.col("_shape") & F.col("_j").isNotNull()
-                    & F.col(f"_j.{_CORRUPT}").isNull(), F.lit(False))
-    return parsed.select(*keep, "_head", ok.alias("_ok"), "_j",
-                         F.from_json(F.col("_j.cm"), struct_schema(COMMON_FIELDS)).alias("_cm"))
+                           F.from_json(F.expr(single_object_sql("_body")), "array<struct<cm:string,et:string>>").alias("_a"))
+    ok = F.coalesce(F.col("_shape") & (F.size("_a") == 2), F.lit(False))
+    return parsed.select(*keep, "_head", ok.alias("_ok"), F.get("_a", F.lit(0)).alias("_j"),
+                         F.from_json(F.get("_a", F.lit(0)).getField("cm"), struct_schema(COMMON_FIELDS)).alias("_cm"))
 
 
 def base_field_columns() -> list[Column]:
@@ -219,19 +212,17 @@ def line_devices(kept: DataFrame) -> DataFrame:
     needed, in a projection of its own (a parse referenced several times inside a
     conditional would be re-run per reference).  Lines that give no device
     (unparsable, absent, null or ``''``) are dropped."""
-    line = F.col("line")
     is_start = F.col("topic") == TOPIC_START
-    _, body = _event_parts(line)
-    parsed = kept.select(
+    _, body = _event_parts(F.col("line"))
+    staged = kept.select("log_date", "topic", F.when(is_start, jtrim(F.col("line"))).otherwise(body).alias("_body"))
+    whole = F.expr(single_object_sql("_body"))
+    parsed = staged.select(
         "log_date",
-        F.when(is_start, F.from_json(jtrim(line), f"struct<mid:string,{_CORRUPT}:string>",
-                                     _JSON_OPTS)).alias("_s"),
-        F.when(~is_start & json_object_shape(body),
-               F.from_json(body, f"struct<cm:struct<mid:string>,{_CORRUPT}:string>",
-                           _JSON_OPTS)).alias("_e"))
-    s, e = F.col("_s"), F.col("_e")
-    mid = F.coalesce(F.when(s.getField(_CORRUPT).isNull(), s.getField("mid")),
-                     F.when(e.getField(_CORRUPT).isNull(), e.getField("cm").getField("mid")))
+        F.when(is_start, F.from_json(whole, "array<struct<mid:string>>")).alias("_s"),
+        F.when(~is_start & json_object_shape(F.col("_body")),
+               F.from_json(whole, "array<struct<cm:struct<mid:string>>>")).alias("_e"))
+    mid = F.coalesce(F.when(F.size("_s") == 2, F.get("_s", F.lit(0)).getField("mid")),
+                     F.when(F.size("_e") == 2, F.get("_e", F.lit(0)).getField("cm").getField("mid")))
     return parsed_rows(parsed, ["log_date"], mid, lambda m: m.isNotNull() & (m != ""), "mid")
 
 

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from lumberyard.functions.jsonmaps import last_wins, parsed_rows
 from lumberyard.functions.text import jtrim
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
 
 def decode_kafka(raw: DataFrame) -> DataFrame:
     """Kafka source rows (binary key and value) to text key and value."""
@@ -60,14 +57,15 @@ def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
 
     ``detail`` comes back as a text map (a repeated field keeps its last occurrence);
     unparsable values are skipped."""
-    parsed = F.from_json(F.col("value"),
-                         f"struct<ob_test:string,detail:map<string,string>,{_CORRUPT}:string>",
-                         _JSON_OPTS)
+    # A value with text after its object does not give two elements.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(",{}]")),
+                         "array<struct<ob_test:string,detail:map<string,string>>>")
+
     def valid(j):
-        return (j.isNotNull() & j.getField(_CORRUPT).isNull() & (j.getField("ob_test") == flag)
-                & j.getField("detail").isNotNull())
+        first = F.get(j, F.lit(0))
+        return (F.size(j) == 2) & (first.getField("ob_test") == flag) & first.getField("detail").isNotNull()
     return (parsed_rows(messages, ["topic", "partition", "offset"], parsed, valid, "_j")
-            .select("topic", "partition", "offset", last_wins(F.col("_j.detail")).alias("detail")))
+            .select("topic", "partition", "offset", last_wins(F.col("_j")[0]["detail"]).alias("detail")))
 
 
 def details_to_cells(details: DataFrame, family: str = "cf1") -> DataFrame:

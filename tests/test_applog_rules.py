@@ -149,3 +149,27 @@ def test_line_devices_equal_start_and_event_devices(spark, sf_dir_regular):
                 .unionByName(applog.event_base_rows(kept).select("log_date", "mid"))
                 .where(F.col("mid").isNotNull() & (F.col("mid") != "")))
     assert sorted(one_pass.collect()) == sorted(two_pass.collect())
+
+
+@pytest.mark.parametrize("after, accepted", [("", True), ("}", True), (" } }", True), (" junk}", False), ('{"mid":"2"}', False),
+                                             (',{"mid":"2"}', False), (" ,}", False), ("]}", False)])
+@pytest.mark.parametrize("text", ['{"mid":"1","en":"start"}', '{"mid":"1","g":"{{ \\\\\\" } \\\\\\\\","x":{"y":{}}}'])
+def test_only_surplus_braces_may_follow_the_object(spark, text, after, accepted):
+    from lumberyard.functions.sql import register_log_functions
+    body = text + after
+    rows = spark.createDataFrame([(1, DAY, body, "topic_start"), (2, DAY, '1704067207179|{"cm":' + text + "}" + after, "topic_event")],
+                                 "line_id bigint, log_date date, line string, topic string")
+    assert [r.mid for r in applog.start_log_rows(rows).collect()] == ["1"] * accepted
+    assert applog.event_base_rows(rows).first().mid == ("1" if accepted else "")
+    register_log_functions(spark)
+    rows.createOrReplaceTempView("followed_lines")
+    assert spark.sql("SELECT base_field(line, 'mid') FROM followed_lines WHERE line_id = 2").first()[0] == ("1" if accepted else "")
+
+
+def test_flagged_records_are_one_object(spark):
+    from lumberyard.operators.messages import flagged_details
+    good = '{"ob_test":"Y","detail":{"rowKey":"1","a":null}}'
+    values = [good, good + " x", good + good, good + "," + good, good + "]", f"[{good}]", "", None, "7", '{"ob_test":"Y","detail":"x"}',
+              '{"ob_test":"y","detail":{}}', f" {good}\n"]
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value string")
+    assert sorted(r.offset for r in flagged_details(rows).collect()) == [0, 11]
