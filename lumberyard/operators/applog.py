@@ -151,20 +151,17 @@ def event_base_rows(kept: DataFrame) -> DataFrame:
             .select("line_id", "log_date", *base_field_columns()))
 
 
-def explode_events(base: DataFrame) -> DataFrame:
+def explode_events(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``et`` that is an object with a non-null ``en`` field.
 
-    Each element keeps its own JSON text; only ``en`` and ``ett`` are read from it."""
+    Each element keeps its own JSON text; only ``en`` and ``ett`` are read from it.
+    ``extra`` names further columns of ``base`` to carry along."""
     arr = F.from_json(F.col("et"), "array<string>")
-    return _explode_elements(base.select("line_id", "log_date", "mid", "uid", "st",
-                                         F.posexplode(arr).alias("event_pos", "event_json")))
-
-
-def _explode_elements(exploded: DataFrame) -> DataFrame:
+    line = ["line_id", "log_date", "mid", "uid", "st", *extra]
+    exploded = base.select(*line, F.posexplode(arr).alias("event_pos", "event_json"))
     head = F.from_json(F.col("event_json"), "struct<en:string,ett:string>")
-    keep = ["line_id", "log_date", "mid", "uid", "st", "event_pos", "event_json"]
-    return (parsed_rows(exploded, keep, head, lambda x: x.getField("en").isNotNull(), "_e")
-            .select("line_id", "log_date", "mid", "uid", "st",
+    return (parsed_rows(exploded, [*line, "event_pos", "event_json"], head, lambda x: x.getField("en").isNotNull(), "_e")
+            .select(*line,
                     F.col("event_pos").cast("int").alias("event_pos"),
                     F.col("_e.en").alias("event_name"),
                     F.col("_e.ett").alias("ett"),
@@ -235,6 +232,14 @@ def approx_daily_active_devices(kept: DataFrame, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
 
 
+def sent_lines(kept: DataFrame) -> DataFrame:
+    """Kept event lines with the time and UTC day they were sent, and a digest of their text."""
+    sent = F.substring("line", 1, 13).cast("bigint")
+    return (kept.where(F.col("topic") == TOPIC_EVENT)
+            .select("line_id", "log_date", sent.alias("server_time"), "line",
+                    F.to_date(F.timestamp_millis(sent)).alias("server_date"), F.unhex(F.sha2("line", 256)).alias("digest")))
+
+
 def late_event_lines(kept: DataFrame) -> DataFrame:
     """Per log day and server day: kept event lines collected in a later day's file.
 

@@ -52,6 +52,16 @@ def publish_records(word_counts: DataFrame, topic: str) -> DataFrame:
         F.lit(None).cast("int").alias("partition"))
 
 
+def partitioned_by_key(messages: DataFrame, partitions: int = 3, suffix: str = "_by_key") -> DataFrame:
+    """Records for new topics in which equal keys share a partition; each record once.
+
+    The partition is a hash of the key alone; records without a key are spread by offset."""
+    spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
+    return (messages.dropDuplicates(["topic", "partition", "offset"])
+            .select(F.concat("topic", F.lit(suffix)).alias("topic"), F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
+                    "key", "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")))
+
+
 def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
     """Records whose JSON value is an object with ``ob_test == flag`` and an object ``detail``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumberyard.operators import applog as ops
@@ -164,6 +164,37 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.approx_daily_active_devices(_kept_lines(spark, data_dir))
 
 
+EVENT_LINE_SCHEMA = "line_id bigint, log_date date, server_time bigint, line string, server_date date"
+
+
+def load_event_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Add one log file's event lines to the table at ``path``, by the day they were sent.
+
+    Of equal texts the smallest ``line_id`` counts.  Texts that the table already holds are
+    left out, so loading a file again, or after it stopped half way, changes nothing.  A text
+    carries its own time, so only the days that the file's lines were sent on are compared."""
+    sent = ops.sent_lines(ops.clean_and_route(lines))
+    first, last = sent.agg(F.min("server_date"), F.max("server_date")).first()
+    if first is None:
+        return
+    known = (spark.read.schema(EVENT_LINE_SCHEMA).parquet(path)
+             .where(F.col("server_date").between(first, last)).select(F.unhex(F.sha2("line", 256)).alias("digest")))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("line_id"))
+    new = sent.join(known, "digest", "left_anti").withColumn("copy", copy).where("copy = 1").drop("copy", "digest")
+    new.write.mode("append").partitionBy("server_date").parquet(path)
+
+
+def load_event_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines arranged by the day they were sent, loaded one daily log file after the other."""
+    use_utc(spark)
+    path = new_run_dir(spark, "event_lines")
+    spark.createDataFrame([], EVENT_LINE_SCHEMA).write.partitionBy("server_date").parquet(path)
+    log = read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line")
+    for (day,) in log.select("log_date").distinct().orderBy("log_date").collect():
+        load_event_lines(spark, log.where(F.col("log_date") == day), path)
+    return read_partitioned(spark, path, EVENT_LINE_SCHEMA, ["server_date", "line_id", "log_date", "server_time", "line"])
+
+
 # DuckDB statements of the same results, used by the tests (tables as views by name).
 _LINE_RULES_SQL = r"""
   SELECT line_id, log_date, line,
@@ -188,6 +219,13 @@ APPLOG_CLEAN_ROUTE_SQL = f"""
 SELECT line_id, log_date, topic, line FROM ({_VALIDITY_SQL}) WHERE is_valid
 """
 
+LOAD_EVENT_LINES_BY_DAY_SQL = f"""
+SELECT CAST(make_timestamp(CAST(line[:13] AS BIGINT) * 1000) AS DATE) AS server_date, line_id, log_date,
+       CAST(line[:13] AS BIGINT) AS server_time, line
+FROM ({APPLOG_CLEAN_ROUTE_SQL}) WHERE topic = 'topic_event'
+QUALIFY row_number() OVER (PARTITION BY line ORDER BY log_date, line_id) = 1
+"""
+
 LOG_LINE_QUALITY_SQL = f"""
 SELECT log_date, topic, is_valid, count(*) AS lines FROM ({_VALIDITY_SQL}) GROUP BY 1, 2, 3
 """

@@ -9,7 +9,7 @@ from lumberyard.functions.text import jtrim
 from lumberyard.operators import cells as C
 from lumberyard.operators import ledger as L
 from lumberyard.session import new_run_dir
-from lumberyard.sources.tables import read_table
+from lumberyard.sources.tables import read_table, stored
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +135,11 @@ def approx_counterparty_customers(spark: SparkSession, data_dir: str) -> DataFra
     return L.approx_counterparty_customers(_cells(spark, data_dir))
 
 
+def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of a month who are linked, directly or through others, by shared accounts."""
+    return L.linked_customer_groups(stored(L.qualifying_rows(_cells(spark, data_dir)), "qualifying_rows"))
+
+
 def normalize_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ``account|month`` pair keys of the ledger rows, split back."""
     return L.normalize_keys(L.ledger_rows(_cells(spark, data_dir)))
@@ -258,6 +263,15 @@ SELECT acc AS NUM_ACC_CPT, month AS MONTH_TR, count(DISTINCT cust) AS CUST_CNT_M
 FROM ({_QUALIFYING_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT cust) >= 5
 """
 
+LINKED_CUSTOMER_GROUPS_SQL = f"""
+WITH RECURSIVE q AS MATERIALIZED (SELECT DISTINCT acc, month, cust FROM ({_QUALIFYING_SQL})),
+e AS MATERIALIZED (SELECT DISTINCT a.month, a.cust AS x, b.cust AS y FROM q a JOIN q b ON a.month = b.month AND a.acc = b.acc),
+r AS (SELECT month, x, y FROM e UNION SELECT r.month, r.x, e.y FROM r JOIN e ON r.month = e.month AND r.y = e.x),
+g AS (SELECT month, x AS cust, min(y) AS root, count(DISTINCT y) AS n FROM r GROUP BY 1, 2),
+n AS (SELECT month, root, count(DISTINCT acc) AS accounts FROM g JOIN q USING (month, cust) GROUP BY 1, 2)
+SELECT month AS MONTH_TR, cust AS NUM_CUST, root AS group_id, n AS group_size, accounts FROM g JOIN n USING (month, root)
+"""
+
 COUNTERPARTY_REPORT_LOOKBACK_SQL = f"""
 SELECT acc AS NUM_ACC_CPT, month AS MONTH_TR, count(DISTINCT cust) AS CUST_CNT_MONTH
 FROM ({_QUALIFYING_SQL})
