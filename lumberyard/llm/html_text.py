@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas.  It passes them to its
 parent in full and to the ancestors above in falling shares; a container's sum is
 discounted by its link density (the share of its text that is link text).  The best
-container is kept, with those of its siblings that score well enough themselves.
+container is found; inside an article or main element it stands for that whole element.
+What stands beside it is kept at any length, unless it consists of links.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|commen
 # Blocks of text, which pass their points to the container around them.
 TEXT_BLOCKS = {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"}
 SPACE = re.compile(r"\s+")
-SIBLING_SHARE = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Blocks beside the article with at least this share of link text are lists of links.
+LINK_LIST = 0.25
 
 
 class Node:
@@ -171,17 +174,25 @@ def main_text(html: str) -> str:
     _measure(nodes)
     scored = {id(n): n.score * (1 - _density(n)) for n in nodes if not n.unwanted and n.tag not in INLINE | VOID}
     best = max((n for n in nodes if id(n) in scored and n.tag not in TEXT_BLOCKS), key=lambda n: scored[id(n)], default=root)
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    for tag in ("main", "article"):
+        best = next((n for n in reversed(around) if n.tag == tag), best)
     if best.parent is None:
         return "\n".join(text_blocks(best))
-    least = max(1.0, scored[id(best)] * SIBLING_SHARE)
-    kept = []
-    for sibling in best.parent.children:
-        if sibling is best:
-            kept += text_blocks(sibling)
-        elif isinstance(sibling, Node) and not sibling.unwanted and _density(sibling) < 0.25:
-            long_paragraph = sibling.tag == "p" and sibling.length > 80
-            if long_paragraph or scored.get(id(sibling), 0) >= least:
-                kept += text_blocks(sibling)
+    kept, run = [], Node("div", None)
+    for sibling in [*best.parent.children, None]:
+        if isinstance(sibling, str) or sibling is not None and sibling.tag in INLINE | {"br"}:
+            run.children.append(sibling)
+            continue
+        linked = sum(c.linked for c in run.children if isinstance(c, Node))
+        length = sum(len(c.strip()) if isinstance(c, str) else c.length for c in run.children)
+        if linked < LINK_LIST * length:
+            kept += text_blocks(run)
+        run = Node("div", None)
+        if sibling is not None and (sibling is best or sibling.tag in HEADINGS or _density(sibling) < LINK_LIST):
+            kept += ([] if sibling.unwanted else text_blocks(sibling))
     return "\n".join(kept)
 
 
