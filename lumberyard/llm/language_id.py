@@ -1,7 +1,7 @@
 """Language identification: sparse multinomial logistic regression on character n-grams.
 
 Texts become TF-IDF vectors of hashed character n-grams.  The document frequencies cover
-the whole training corpus; the weights are fitted on a bounded sample of it with
+the whole training corpus; the weights are fitted on a bounded sample of each language with
 follow-the-regularised-leader (FTRL-proximal), whose elastic-net penalty leaves most
 weights at zero.  A temperature fitted on sampled documents the weights have not seen
 calibrates the scores.
@@ -141,22 +141,37 @@ def fit(docs: DataFrame, key: str, text: str, label: str, sample: int = 4000, ep
     """Fit a model on the rows of ``docs`` that have a text with a letter and a label.
 
     Document frequencies cover all of them; the weights and the temperature use a
-    random but repeatable sample of at most ``sample`` documents (chosen by a hash of
-    ``key``), a fifth of it for the temperature.  Without any such row there is no model."""
-    usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(HAS_LETTER))
-    place = F.xxhash64(F.lit("sample"), key)
-    last = usable.select(place.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
-    chosen = (usable.where(place <= F.lit(last)).limit(sample)
-              .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"), place.alias("at"))
-              .toPandas().sort_values(["at", "label", "text"]))
-    if chosen.empty:
+    random but repeatable sample (chosen by a hash of ``key`` and text) of about ``sample``
+    documents.  Every label has an equal part in it, or all its documents if they are
+    fewer, and at least one.  A fifth of each label's part is for the temperature.  Without
+    any such row there is no model."""
+    usable = (docs.where(F.col(label).isNotNull() & F.col(text).rlike(HAS_LETTER))
+              .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
+                      F.xxhash64(F.lit("sample"), key, text).alias("at")))
+    counts = {row["label"]: row["count"] for row in usable.groupBy("label").count().collect()}
+    if not counts:
         return None
-    seen, total = document_frequencies(usable, text)
+    part, left = 1, sample
+    for done, count in enumerate(sorted(counts.values())):
+        part = max(1, left // (len(counts) - done))
+        if count > part:
+            break
+        left -= count
+    # Hashes are spread evenly: these limits let slightly more than the part through.
+    limits = {name: min(2 ** 63 - 1, int((part + 6 * part ** 0.5 + 20) / count * 2 ** 64) - 2 ** 63)
+              for name, count in counts.items()}
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    chosen = usable.where(F.col("at") <= F.element_at(limit, F.col("label"))).toPandas().sort_values(["at", "label", "text"])
+    rank = chosen.groupby("label").cumcount()
+    chosen, rank = chosen[rank < part], rank[rank < part]
+    # Documents for the temperature come first; a label's only document is for the weights.
+    last = (rank % 5 != 1).to_numpy()
+    chosen, held = chosen.iloc[np.argsort(last, kind="stable")], int((~last).sum())
+    seen, total = document_frequencies(usable, "text")
     idf = np.log((1 + total) / (1 + seen)) + 1
     labels = sorted(chosen["label"].unique())
     targets = np.searchsorted(labels, chosen["label"])
     vectors = [_vector(*term_counts(t), idf) for t in chosen["text"]]
-    held = max(1, len(vectors) // 5) if len(vectors) > 1 else 0
     weights, bias = fit_ftrl(vectors[held:], targets[held:], len(labels), epochs)
     used = np.flatnonzero(weights.any(axis=1))
     slots = np.zeros(1 << BITS, np.int32)
