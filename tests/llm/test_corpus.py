@@ -230,3 +230,18 @@ def test_search_opens_further_blocks_and_keeps_ties(spark, monkeypatch):
     best = {r["query_id"]: r["doc_id"] for r in one if r["rank"] == 1}
     assert all(found == (query % 150 if query >= 150 else query + 150) for query, found in best.items())
     assert not search.top_documents(docs.limit(0), docs.limit(0), "doc_id").collect()
+
+
+def test_search_asks_for_every_term_of_a_text(spark):
+    rng = random.Random(11)
+    asked = [f"w{i}" for i in range(40)]
+    texts = [" ".join(asked)] + [" ".join(rng.sample(asked, n) + words(rng, 5)) for n in range(1, 40)]
+    docs = docs_of(spark, texts)
+    got = {r["doc_id"]: r["score"] for r in search.top_documents(docs, docs.where("doc_id = 0"), "doc_id", k=50).collect()}
+    split = [t.split() for t in texts]
+    mean = sum(map(len, split)) / len(split)
+    holding = {w: sum(w in s for s in split) for w in asked}
+    for doc in range(1, 40):
+        size = 1.2 * (0.25 + 0.75 * len(split[doc]) / mean)
+        assert np.isclose(got[doc], sum(np.log1p((40 - n + 0.5) / (n + 0.5)) * 2.2 / (1 + size)
+                                        for w, n in holding.items() if w in split[doc]))
