@@ -79,13 +79,23 @@ def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
 
 
 def details_to_cells(details: DataFrame, family: str = "cf1") -> DataFrame:
-    """Each non-null detail field as a cell under ``detail.rowKey``, version = offset."""
+    """Each non-null detail field as a cell under ``detail.rowKey``, version = offset.
+
+    Offsets repeat across partitions, so the record's ``partition`` is kept along;
+    :func:`settled_cells` needs it."""
     return (details.where(F.col("detail").getItem("rowKey").isNotNull())
-            .select(F.col("detail").getItem("rowKey").alias("row_key"), "offset",
+            .select(F.col("detail").getItem("rowKey").alias("row_key"), "partition", "offset",
                     F.explode("detail").alias("qualifier", "value"))
             .where(F.col("value").isNotNull())
             .select("row_key", F.lit(family).alias("family"), "qualifier",
-                    F.col("offset").alias("version"), "value"))
+                    F.col("offset").alias("version"), "value", "partition"))
+
+
+def settled_cells(cells: DataFrame) -> DataFrame:
+    """One value per cell and version: that of the highest partition, in any order of arrival."""
+    return (cells.groupBy("row_key", "family", "qualifier", "version")
+            .agg(F.max(F.struct("partition", "value")).alias("last"))
+            .select("row_key", "family", "qualifier", "version", "last.value"))
 
 
 def details_to_columns(details: DataFrame, fields: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumberyard.functions import times as T
+from lumberyard.operators.timelines import longest_gaps
 
 CHANNEL = ["system_id", "station_id", "msg_id", "sink_id", "source_id"]
 
@@ -88,3 +89,22 @@ def lookback_start(telemetry: DataFrame, months: int = 6) -> DataFrame:
     days = (telemetry.select(F.to_date(T.parse_compact(F.col("event_time"))).alias("day"))
             .where(F.col("day").isNotNull()).distinct())
     return days.select("day", T.lookback_start(F.col("day"), months).alias("lookback"))
+
+
+def scan_silences(telemetry: DataFrame, requests: DataFrame, slice_ms: int = 3_600_000) -> DataFrame:
+    """Per scan request: its matches and the longest time without one between its two ends.
+
+    Of equally long silences the earliest counts.  An interval that is empty or cannot be
+    read has no silence."""
+    matches = (salted_range_scan(telemetry, requests)
+               .groupBy("request_id", F.unix_millis(T.parse_compact(F.col("event_time"))).alias("at"))
+               .agg(F.count("*").alias("records")))
+    valid = request_bounds(requests).where(F.col("_start") < F.col("_end"))
+    ends = valid.select("request_id", F.explode(F.array(F.unix_millis("_start"), F.unix_millis("_end"))).alias("at"),
+                        F.lit(0).cast("long").alias("records"))
+    moments = matches.unionByName(ends)
+    counts = moments.groupBy("request_id").agg(F.sum("records").alias("records"))
+    return (requests.select("request_id").join(counts, "request_id", "left")
+            .join(longest_gaps(moments, ["request_id"], "at", slice_ms), "request_id", "left")
+            .select("request_id", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+                    F.col("gap").alias("longest_silence_ms"), F.timestamp_millis("since").alias("silence_start")))

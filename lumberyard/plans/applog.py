@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumberyard.operators import applog as ops
+from lumberyard.operators import summaries
 from lumberyard.session import new_run_dir, use_utc
 from lumberyard.sources.tables import read_table
 
@@ -164,6 +165,28 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.approx_daily_active_devices(_kept_lines(spark, data_dir))
 
 
+SKETCH_SCHEMA = "devices binary, log_date date"
+
+
+def add_device_sketches(lines: DataFrame, path: str) -> None:
+    """Store a summary of the devices in some days' log lines below ``path``, one per day.
+
+    Adding a day again does no harm, and earlier lines are not read."""
+    summaries.daily_device_sketches(ops.line_devices(ops.clean_and_route(lines))).write.mode("append").partitionBy("log_date").parquet(path)
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly active devices for each log day, from stored daily summaries."""
+    path = new_run_dir(spark, "device_sketches")
+    add_device_sketches(read_table(spark, data_dir, "app_log").select("line_id", "log_date", "line"), path)
+    return summaries.rolling_active_devices(spark.read.schema(SKETCH_SCHEMA).parquet(path))
+
+
+def loading_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long successful loads take per app version and network type."""
+    return summaries.loading_time_percentiles(ops.explode_events(event_base_frame(spark, data_dir), extra=("vn", "nw")))
+
+
 EVENT_LINE_SCHEMA = "line_id bigint, log_date date, server_time bigint, line string, server_date date"
 
 

@@ -21,6 +21,11 @@ def ledger_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ledger_rows(_cells(spark, data_dir))
 
 
+def credit_use_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored balance with the limit valid at that moment and the share of it in use."""
+    return L.credit_use_history(_cells(spark, data_dir))
+
+
 def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every cell."""
     return C.latest_cells(_cells(spark, data_dir))
@@ -258,6 +263,16 @@ _QUALIFYING_SQL = f"""
     AND AMT_CRLM IS NOT NULL AND BAL_DB IS NOT NULL
     AND lim > 0 AND NOT isnan(lim) AND NOT isnan(bal / lim) AND bal / lim > 0.5"""
 
+CREDIT_USE_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM ledger_cells WHERE family = 'cf1'),
+b AS (SELECT row_key, version, value FROM c WHERE qualifier = 'BAL_DB'),
+l AS (SELECT row_key, version, value FROM c WHERE qualifier = 'AMT_CRLM'),
+v AS (SELECT b.row_key, b.version, l.version AS limit_version, {_plain_num('b.value')} AS balance,
+             {_plain_num('l.value')} AS credit_limit
+      FROM b ASOF LEFT JOIN l ON b.row_key = l.row_key AND b.version >= l.version)
+SELECT *, CASE WHEN credit_limit > 0 THEN balance / credit_limit END AS credit_use FROM v
+"""
+
 SHARED_COUNTERPARTY_REPORT_SQL = f"""
 SELECT acc AS NUM_ACC_CPT, month AS MONTH_TR, count(DISTINCT cust) AS CUST_CNT_MONTH
 FROM ({_QUALIFYING_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT cust) >= 5

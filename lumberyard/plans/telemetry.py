@@ -25,6 +25,11 @@ def salted_scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.salted_scan_counts(_telemetry(spark, data_dir), read_table(spark, data_dir, "scan_requests"))
 
 
+def scan_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest time without a record within each scan request."""
+    return ops.scan_silences(_telemetry(spark, data_dir), read_table(spark, data_dir, "scan_requests"))
+
+
 def convert_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.convert_times(_telemetry(spark, data_dir))
 
@@ -79,6 +84,17 @@ SELECT q.request_id, count(m.record_id) AS matches, count(DISTINCT m.salt) AS sa
 FROM scan_requests q LEFT JOIN m ON q.request_id = m.request_id GROUP BY q.request_id
 """
 
+SCAN_SILENCES_SQL = f"""
+WITH q AS (SELECT request_id, {_REQ_TS.format(x='start_time')} AS s, {_REQ_TS.format(x='end_time')} AS e FROM scan_requests),
+hits AS (SELECT request_id, {_EVENT_TS_SQL} AS moment, 1 AS n FROM ({SALTED_RANGE_SCAN_SQL})),
+moments AS (SELECT * FROM hits UNION ALL SELECT request_id, unnest([s, e]), 0 FROM q WHERE s < e),
+gaps AS (SELECT *, lag(moment) OVER (PARTITION BY request_id ORDER BY moment) AS since FROM moments),
+widest AS (SELECT request_id, sum(n) AS records, max(date_diff('ms', since, moment)) AS ms FROM gaps GROUP BY 1)
+SELECT q.request_id, coalesce(records, 0) AS records, ms AS longest_silence_ms,
+       (SELECT min(since) FROM gaps g WHERE g.request_id = q.request_id AND date_diff('ms', since, moment) = ms) AS silence_start
+FROM q LEFT JOIN widest USING (request_id)
+"""
+
 CONVERT_TIMES_SQL = f"""
 SELECT record_id, ts AS event_ts, epoch_ms(ts) AS epoch_ms,
        strftime(ts, '%Y-%m-%d %H:%M:%S.%g') AS iso_text, strftime(ts, '%Y%m%d') AS day_text

@@ -80,7 +80,7 @@ def test_flagged_cells_keep_last_repeated_field(spark):
          ("ob_detail", 0, 9, None, '{"ob_test":"Y","detail":{"rowKey":"t"', None)],
         MSG_SCHEMA)
     from lumberyard.operators import messages
-    cells = sorted(tuple(r) for r in messages.details_to_cells(messages.flagged_details(msgs)).collect())
+    cells = sorted(tuple(r) for r in messages.settled_cells(messages.details_to_cells(messages.flagged_details(msgs))).collect())
     assert cells == [("r", "cf1", "name", 7, " b "), ("r", "cf1", "rowKey", 7, "r")]
     cols = messages.details_to_columns(messages.flagged_details(msgs), ["name", "age", "uuid"]).collect()
     assert [tuple(r) for r in cols] == [(0, 7, "b", None, None)]
