@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from lumberyard.functions.jsonmaps import single_object_sql
+from lumberyard.functions.jsonmaps import object_elements_sql, object_schema, quoted_numbers_sql, single_object_sql
 from lumberyard.functions.text import CONTROL_AND_SPACE
 
 # SQL text of a JVM-style trim: strip U+0000-U+0020 at both ends.
@@ -61,24 +61,24 @@ def register_log_functions(spark: SparkSession) -> None:
     the event array that is an object with a non-null ``en`` field."""
     body = "substr(line, instr(line, '|') + 1)"
     body_t = _sql_trim(f"CASE WHEN instr(line, '|') > 0 THEN {body} ELSE '' END")
-    rows = f"from_json({single_object_sql(body_t)}, 'array<struct<cm:string,et:string>>')"
-    parsed = f"get({rows}, 0)"
-    ok = f"coalesce(startswith({body_t}, '{{') AND endswith({body_t}, '}}') AND size({rows}) = 2, false)"
+    rows = f"from_json({single_object_sql(body_t)}, '{object_schema('cm:string,et:variant')}')"
+    exact = f"from_json({single_object_sql(quoted_numbers_sql(body_t))}, '{object_schema('cm:string')}')"
+    ok = f"coalesce(startswith({body_t}, '{{') AND endswith({body_t}, '}}') AND get({rows}, 1).text_ends IS NOT NULL, false)"
     head = "CASE WHEN instr(line, '|') > 0 THEN substring_index(line, '|', 1) ELSE line END"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION base_field(line STRING, key STRING) "
         "RETURNS STRING RETURN CASE "
         f"WHEN NOT {ok} THEN '' "
         f"WHEN key = 'st' THEN {_sql_trim(head)} "
-        f"WHEN key = 'et' THEN coalesce({parsed}.et, '') "
-        f"ELSE coalesce(element_at(reverse(filter(map_entries(from_json({parsed}.cm, "
+        f"WHEN key = 'et' THEN coalesce(to_json(get({rows}, 0).et), '') "
+        f"ELSE coalesce(try_element_at(reverse(filter(map_entries(from_json(get({exact}, 0).cm, "
         "'map<string,string>')), e -> e.key = key)), 1).value, '') END")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION event_rows(et STRING) "
         "RETURNS TABLE (event_pos INT, event_name STRING, ett STRING, event_json STRING) "
         "RETURN SELECT CAST(p AS INT) AS event_pos, m.en AS event_name, m.ett AS ett, "
         "e AS event_json FROM (SELECT p, e, from_json(e, 'struct<en:string,ett:string>') AS m "
-        "FROM (SELECT posexplode(from_json(et, 'array<string>')) AS (p, e))) "
+        f"FROM (SELECT posexplode({object_elements_sql('et')}) AS (p, e))) "
         "WHERE m.en IS NOT NULL")
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumberyard.functions.jsonmaps import parsed_rows, single_object_sql, struct_schema
+from lumberyard.functions.jsonmaps import (INEXACT_NUMBER, ends_with_object, object_elements_sql, object_schema, parsed_rows,
+                                           quoted_numbers, single_object_sql, struct_schema)
 from lumberyard.functions.text import is_digits, jtrim
 
 TOPIC_START = "topic_start"
@@ -103,9 +104,12 @@ def start_log_rows(kept: DataFrame) -> DataFrame:
 
     Lines whose trimmed text is not one JSON object give no row; a repeated field
     keeps its last value."""
-    starts = kept.where(F.col("topic") == TOPIC_START).select("line_id", "log_date", jtrim(F.col("line")).alias("_body"))
-    parsed = F.from_json(F.expr(single_object_sql("_body")), f"array<{struct_schema(START_FIELDS)}>")
-    return (parsed_rows(starts, ["line_id", "log_date"], parsed, lambda x: F.size(x) == 2, "_f")
+    body = jtrim(F.col("line"))
+    starts = (kept.where(F.col("topic") == TOPIC_START)
+              .select("line_id", "log_date", F.when(body.rlike(INEXACT_NUMBER), quoted_numbers(body)).otherwise(body).alias("_body")))
+    fields = ",".join(f"`{f}`:string" for f in START_FIELDS)
+    parsed = F.from_json(F.expr(single_object_sql("_body")), object_schema(fields))
+    return (parsed_rows(starts, ["line_id", "log_date"], parsed, ends_with_object, "_f")
             .select("line_id", "log_date", *[F.col("_f")[0].getField(k).alias(k) for k in START_FIELDS]))
 
 
@@ -124,14 +128,23 @@ def parse_event_lines(lines: DataFrame, keep: list[str], line_col: str = "line")
     of the 17 common fields in the next one; the field lookups that follow read that
     struct instead of re-parsing per field.  A ``cm`` that is not an object gives an
     empty field set without spoiling the rest of the line.  As struct fields, a
-    repeated key keeps its last value and names match case-sensitively."""
+    repeated key keeps its last value and names match case-sensitively.
+
+    Few bodies have numbers that a JSON reader would respell, or an ``et`` that is a string;
+    these alone are read once more, for ``_exact`` common fields or the ``_et`` in quotes."""
     head, body = _event_parts(F.col(line_col))
-    staged = lines.select(*keep, head.alias("_head"), body.alias("_body"))
+    staged = lines.select(*keep, head.alias("_head"), body.alias("_body"),
+                          F.when(body.rlike(INEXACT_NUMBER), quoted_numbers(body)).alias("_quoted"),
+                          F.when(body.rlike(r'"et"\s*:\s*"'), body).alias("_text_et"))
     parsed = staged.select(*keep, "_head", json_object_shape(F.col("_body")).alias("_shape"),
-                           F.from_json(F.expr(single_object_sql("_body")), "array<struct<cm:string,et:string>>").alias("_a"))
-    ok = F.coalesce(F.col("_shape") & (F.size("_a") == 2), F.lit(False))
+                           F.from_json(F.expr(single_object_sql("_body")), object_schema("cm:string,et:string")).alias("_a"),
+                           F.from_json(F.expr(single_object_sql("_quoted")), object_schema(f"cm:{struct_schema(COMMON_FIELDS)}")).alias("_exact"),
+                           F.from_json(F.expr(single_object_sql("_text_et")), object_schema("et:variant")).alias("_et"))
+    ok = F.coalesce(F.col("_shape"), F.lit(False)) & ends_with_object(F.col("_a"))
     return parsed.select(*keep, "_head", ok.alias("_ok"), F.get("_a", F.lit(0)).alias("_j"),
-                         F.from_json(F.get("_a", F.lit(0)).getField("cm"), struct_schema(COMMON_FIELDS)).alias("_cm"))
+                         F.to_json(F.get("_et", F.lit(0)).getField("et")).alias("_et"),
+                         F.coalesce(F.get("_exact", F.lit(0)).getField("cm"),
+                                    F.from_json(F.get("_a", F.lit(0)).getField("cm"), struct_schema(COMMON_FIELDS))).alias("_cm"))
 
 
 def base_field_columns() -> list[Column]:
@@ -140,7 +153,7 @@ def base_field_columns() -> list[Column]:
     cols = [F.when(ok, jtrim(F.col("_head"))).otherwise(F.lit("")).alias("st")]
     cols += [F.when(ok, F.coalesce(cm.getField(k), F.lit(""))).otherwise(F.lit("")).alias(k)
              for k in COMMON_FIELDS]
-    cols.append(F.when(ok, F.coalesce(F.col("_j.et"), F.lit(""))).otherwise(F.lit("")).alias("et"))
+    cols.append(F.when(ok, F.coalesce("_et", F.col("_j.et"), F.lit(""))).otherwise(F.lit("")).alias("et"))
     return cols
 
 
@@ -156,7 +169,7 @@ def explode_events(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     Each element keeps its own JSON text; only ``en`` and ``ett`` are read from it.
     ``extra`` names further columns of ``base`` to carry along."""
-    arr = F.from_json(F.col("et"), "array<string>")
+    arr = F.expr(object_elements_sql("et"))
     line = ["line_id", "log_date", "mid", "uid", "st", *extra]
     exploded = base.select(*line, F.posexplode(arr).alias("event_pos", "event_json"))
     head = F.from_json(F.col("event_json"), "struct<en:string,ett:string>")
@@ -215,11 +228,11 @@ def line_devices(kept: DataFrame) -> DataFrame:
     whole = F.expr(single_object_sql("_body"))
     parsed = staged.select(
         "log_date",
-        F.when(is_start, F.from_json(whole, "array<struct<mid:string>>")).alias("_s"),
+        F.when(is_start, F.from_json(whole, object_schema("mid:string"))).alias("_s"),
         F.when(~is_start & json_object_shape(F.col("_body")),
-               F.from_json(whole, "array<struct<cm:struct<mid:string>>>")).alias("_e"))
-    mid = F.coalesce(F.when(F.size("_s") == 2, F.get("_s", F.lit(0)).getField("mid")),
-                     F.when(F.size("_e") == 2, F.get("_e", F.lit(0)).getField("cm").getField("mid")))
+               F.from_json(whole, object_schema("cm:struct<mid:string>"))).alias("_e"))
+    mid = F.coalesce(F.when(ends_with_object(F.col("_s")), F.get("_s", F.lit(0)).getField("mid")),
+                     F.when(ends_with_object(F.col("_e")), F.get("_e", F.lit(0)).getField("cm").getField("mid")))
     return parsed_rows(parsed, ["log_date"], mid, lambda m: m.isNotNull() & (m != ""), "mid")
 
 

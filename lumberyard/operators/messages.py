@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumberyard.functions.jsonmaps import last_wins, parsed_rows
+from lumberyard.functions.jsonmaps import END, ends_with_object, last_wins, object_schema, parsed_rows
 from lumberyard.functions.text import jtrim
 
 
@@ -67,13 +67,12 @@ def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
 
     ``detail`` comes back as a text map (a repeated field keeps its last occurrence);
     unparsable values are skipped."""
-    # A value with text after its object does not give two elements.
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(",{}]")),
-                         "array<struct<ob_test:string,detail:map<string,string>>>")
+    # A value with text after its object lacks the mark that follows it here.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(END)), object_schema("ob_test:string,detail:map<string,string>"))
 
     def valid(j):
         first = F.get(j, F.lit(0))
-        return (F.size(j) == 2) & (first.getField("ob_test") == flag) & first.getField("detail").isNotNull()
+        return ends_with_object(j) & (first.getField("ob_test") == flag) & first.getField("detail").isNotNull()
     return (parsed_rows(messages, ["topic", "partition", "offset"], parsed, valid, "_j")
             .select("topic", "partition", "offset", last_wins(F.col("_j")[0]["detail"]).alias("detail")))
 

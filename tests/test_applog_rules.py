@@ -173,3 +173,29 @@ def test_flagged_records_are_one_object(spark):
               '{"ob_test":"y","detail":{}}', f" {good}\n"]
     rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value string")
     assert sorted(r.offset for r in flagged_details(rows).collect()) == [0, 11]
+
+
+def test_numbers_strings_and_endings_are_read_as_written(spark):
+    """One line per rule: respelled numbers, text in place of arrays and objects, forged endings."""
+    st = "1704067207179|"
+    lines = spark.createDataFrame([(i, DAY, text) for i, text in enumerate([
+        '{"mid":"a","vn":1.50,"l":-1e3,"sr":-0,"os":":5.0","en":"start"}',
+        st + '{"cm":{"mid":"b","vn":1.50,"ln":-113.10,"la":1E2,"md":"x\\":2.50"},"et":[{"en":"ad","kv":{"n":7}}]}',
+        st + '{"cm":{"mid":"c"},"et":"[{\\"en\\":\\"ad\\"}]"}',
+        st + '{"cm":{"mid":"d"},"et":["{\\"en\\":\\"ad\\"}",{"en":"error"}]}',
+        st + '{"cm":{"mid":"e"}},{}]}',
+        '{"mid":"f","en":"start"},{}]}'])], "line_id bigint, log_date date, line string")
+    kept = applog.clean_and_route(lines)
+    starts = applog.start_log_rows(kept).collect()
+    assert [(r["mid"], r["vn"], r["l"], r["sr"], r["os"]) for r in starts] == [("a", "1.50", "-1e3", "-0", ":5.0")]
+    base = {r["line_id"]: r for r in applog.event_base_rows(kept).collect()}
+    assert [base[1][f] for f in ("mid", "vn", "ln", "la", "md")] == ["b", "1.50", "-113.10", "1E2", 'x":2.50']
+    assert json.loads(base[2]["et"]) == '[{"en":"ad"}]' and base[4]["mid"] == base[4]["st"] == ""
+    events = applog.explode_events(applog.event_base_rows(kept)).collect()
+    assert sorted((r["mid"], r["event_pos"], r["event_name"]) for r in events) == [("b", 0, "ad"), ("d", 1, "error")]
+    from lumberyard.functions.sql import register_log_functions
+    register_log_functions(spark)
+    kept.createOrReplaceTempView("kept_lines")
+    for key in ("mid", "vn", "la", "et"):
+        found = spark.sql(f"SELECT line_id, base_field(line, '{key}') AS v FROM kept_lines WHERE topic = 'topic_event'").collect()
+        assert all(r["v"] == base[r["line_id"]][key] or json.loads(r["v"]) == json.loads(base[r["line_id"]][key]) for r in found)

@@ -74,9 +74,9 @@ def test_each_json_text_is_parsed_once(spark, sf_dir):
     events = applog.explode_events(applog.event_base_rows(kept))
     expected = {
         "start": (applog.start_log_rows(kept), 1),          # the line
-        "base": (applog.event_base_rows(kept), 2),          # the body, then cm
-        "explode": (events, 4),                             # body, cm, et, each element
-        "typed": (applog.event_kind_rows(events, "ad"), 5),  # ... and the element's kv
+        "base": (applog.event_base_rows(kept), 4),          # the body, then cm; two more for rare texts
+        "explode": (events, 9),                             # ... et, each element; three more for rare arrays
+        "typed": (applog.event_kind_rows(events, "ad"), 10),  # ... and the element's kv
         "devices": (applog.line_devices(kept), 2),          # start or event form, one per line
         "flagged": (messages.flagged_details(read_table(spark, sf_dir, "broker_messages")), 1),
     }
