@@ -16,7 +16,8 @@ from lumberyard.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MOST_BENCHMARK_WINDOWS = 5_000_000
+#: Benchmarks of more distinct windows are joined by a shuffle instead of being broadcast.
+BROADCAST_WINDOWS = 5_000_000
 
 
 def words(text: Column) -> Column:
@@ -58,12 +59,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str, text: st
 
     Rows of ``docs`` that share a ``key`` are reported together: their words add up and
     their hits are joined.  A null key is a key like any other.  Empty tables, null and
-    empty texts give no hits.  The benchmark is broadcast and must have at most
-    ``MOST_BENCHMARK_WINDOWS`` distinct windows; more is an error."""
+    empty texts give no hits.  The benchmark may have any size."""
     windows = benchmark_windows(benchmark, window, item, item_text)
     counts = {row["size"]: row["count"] for row in windows.groupBy("size").count().collect()}
-    if sum(counts.values()) > MOST_BENCHMARK_WINDOWS:
-        raise ValueError(f"the benchmark has {sum(counts.values())} windows; split it")
+    small = sum(counts.values()) <= BROADCAST_WINDOWS
     sizes = sorted(counts) or [window]
 
     anchors, known = [], None
@@ -82,24 +81,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str, text: st
     nothing = F.slice(itself, 1, 0)
     known = known.distinct().select(F.col("size").alias("known_size"), F.col("hash").alias("known_hash"))
 
-    scanned = (docs.select(F.col(key).alias("key"), words(F.col(text)).alias("w"))
-               .select("key", "w", F.explode(F.concat(itself, *[F.coalesce(a, nothing) for a in anchors])).alias("a"))
-               .join(F.broadcast(known), (F.col("a.size") == F.col("known_size"))
-                     & (F.col("a.hash") == F.col("known_hash")), "left")
-               .where((F.col("a.at") < 0) | F.col("known_hash").isNotNull()))
+    exploded = (docs.select(F.col(key).alias("key"), words(F.col(text)).alias("w"))
+                .select("key", "w", F.explode(F.concat(itself, *[F.coalesce(a, nothing) for a in anchors])).alias("a")))
     # Around a hit anchor lie the windows whose first anchor it is.
     size, at = F.col("a.size"), F.col("a.at")
     step = size + 1 - F.floor((size + 1) / 2).cast("int")
     first = F.greatest(at - step + 1, F.lit(0))
     last = F.least(at, F.size("w") - size)
-    around = F.when((at >= 0) & (last >= first), F.transform(
-        F.sequence(first, last), lambda i: F.struct(i.alias("at"), _spelled(F.slice("w", i + 1, size)).alias("spelled"))))
-    candidates = scanned.select("key", size.alias("size"), F.when(at < 0, F.size("w")).alias("n_words"),
-                                F.explode_outer(around).alias("c"))
+    same_anchor = (size == F.col("known_size")) & (F.col("a.hash") == F.col("known_hash"))
+    same_window = (F.col("c.spelled") == F.col("_spelled")) & (F.col("size") == F.col("_size"))
     items = windows.select(F.col("spelled").alias("_spelled"), F.col("size").alias("_size"), "items")
-    verified = (candidates.join(F.broadcast(items), (F.col("c.spelled") == F.col("_spelled"))
-                                & (F.col("size") == F.col("_size")), "left")
-                .where(F.col("n_words").isNotNull() | F.col("items").isNotNull()))
+
+    def windows_around(near: Column, offset: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda i: F.struct(
+            i.alias("at"), _spelled(F.slice(near, i + 1 - offset, size)).alias("spelled")))
+
+    if small:
+        scanned = (exploded.join(F.broadcast(known), same_anchor, "left")
+                   .where((F.col("a.at") < 0) | F.col("known_hash").isNotNull()))
+        around = F.when((at >= 0) & (last >= first), windows_around(F.col("w"), F.lit(0), last))
+        candidates = scanned.select("key", size.alias("size"), F.when(at < 0, F.size("w")).alias("n_words"),
+                                    F.explode_outer(around).alias("c"))
+        verified = (candidates.join(F.broadcast(items), same_window, "left")
+                    .where(F.col("n_words").isNotNull() | F.col("items").isNotNull()))
+    else:
+        # Anchors move with the few words around them; the documents' own rows are not joined.
+        scanned = (exploded.where((at >= 0) & (last >= first))
+                   .select("key", "a", last.alias("last"), F.slice("w", first + 1, last - first + size).alias("near"))
+                   .join(known, same_anchor, "left_semi"))
+        hits = (scanned.select("key", size.alias("size"), F.explode(windows_around(F.col("near"), first, F.col("last"))).alias("c"))
+                .join(items, same_window))
+        whole = exploded.where(at < 0).select("key", size.alias("size"), F.size("w").alias("n_words"))
+        verified = hits.unionByName(whole, allowMissingColumns=True)
     span = F.when(F.col("items").isNotNull(), F.struct(F.col("c.at").alias("at"), "size"))
     return (verified.groupBy("key")
             .agg(F.coalesce(F.sum("n_words"), F.lit(0)).alias("n_words"),

@@ -10,6 +10,7 @@ What stands beside it is kept at any length, unless it consists of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from lumberyard.sources.tables import read_table
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.DOTALL)
 ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "textarea", "title"}
+# Of these, the ones that may be closed in their own tag.
+FOREIGN = {"svg", "math"}
 # Elements around an article that are never part of it.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -34,13 +37,16 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = {"address", "article", "blockquote", "div", "dl", "fieldset", "figure", "h1", "h2", "h3", "h4", "h5",
                   "h6", "hr", "main", "ol", "pre", "section", "table", "ul"} | ASIDE
-# Words in class, id or role that mark what surrounds an article.
-UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+# Words in class, id or role that mark what surrounds an article, unless they tell whether
+# there is such a thing at all, as in "no-sidebar".
+UNWANTED = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
                       r"|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*"
                       r"|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
                       r"(?:$|[\s_-])", re.IGNORECASE)
 # Blocks of text, which pass their points to the container around them.
 TEXT_BLOCKS = {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Text that belongs to what is around it, whatever its own class says.
+ARTICLE_TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 SPACE = re.compile(r"\s+")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Blocks beside the article with at least this share of link text are lists of links.
@@ -59,16 +65,25 @@ class Node:
 def _is_unwanted(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
-    if tag in ("body", "html", "article", "main") or "=" not in attributes:
+    if tag in ("body", "html", "article", "main") or tag in ARTICLE_TEXT or "=" not in attributes:
         return False
     return any(UNWANTED.search(a or b or c) for _, a, b, c in ATTRIBUTE.findall(attributes))
 
 
+def _closed(node: Node, last: Node, opened: Counter[str]) -> Node:
+    """The element that text goes to when ``last`` and all inside it down to ``node`` end."""
+    while node is not last.parent:
+        opened[node.tag] -= 1
+        node = node.parent
+    return node
+
+
 def parse(html: str) -> tuple[Node, list[Node]]:
     """Element tree of a page, and its elements in page order.  Mends what browsers mend:
     missing end tags, stray end tags, and paragraphs inside paragraphs."""
     root = node = Node("html", None)
     nodes, at, position = [root], 0, 0
+    opened: Counter[str] = Counter()  # so that no search for an open element is in vain
     while found := TAG.search(html, position):
         if found.start() > at:
             node.children.append(html[at:found.start()])
@@ -78,28 +93,32 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             continue
         tag = name.lower()
         if closing:
-            open_ = node
+            open_ = node if opened[tag] else root
             while open_ is not root and open_.tag != tag:
                 open_ = open_.parent if open_.tag in INLINE or tag not in INLINE else root
             if open_ is not root:
-                node = open_.parent
+                node = _closed(node, open_, opened)
+            continue
+        if tag in FOREIGN and attributes.endswith("/"):
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = position = end.end() if end else len(html)
             continue
         closes = CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-        if closes:
-            open_ = node
-            while open_ is not root and (open_.tag in INLINE or open_.tag in closes):
-                if open_.tag in closes:
-                    node = open_.parent
-                open_ = open_.parent
+        last, open_, left = None, node, sum(opened[c] for c in closes)
+        while left and (open_.tag in INLINE or open_.tag in closes):
+            if open_.tag in closes:
+                last, left = open_, left - 1
+            open_ = open_.parent
+        if last is not None:
+            node = _closed(node, last, opened)
         child = Node(tag, node, _is_unwanted(tag, attributes))
         node.children.append(child)
         nodes.append(child)
         if tag not in VOID and not attributes.endswith("/"):
             node = child
+            opened[tag] += 1
     if at < len(html):
         node.children.append(html[at:])
     return root, nodes

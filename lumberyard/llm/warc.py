@@ -27,6 +27,7 @@ DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SEPARATOR = "P*M\x18\0\0\0\0"
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_BYTES = 8 * 1024 * 1024
+STEP_BYTES = 16 * 1024
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, "
                  "payload_bytes long, refers_to string, payload binary")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -126,12 +127,15 @@ def read_archive(content: bytes) -> Iterator[bytes]:
         if magic == FRAME_MAGIC:
             if decoder is None:
                 decoder = zstandard.ZstdDecompressor()
-            frame = decoder.decompressobj()
-            data = frame.decompress(view[at:])
-            if not frame.eof:
-                raise ValueError("the archive ends inside a record")
-            yield data
-            at = len(view) - len(frame.unused_data)
+            # In small steps, since the decoder copies what follows the frame in each.
+            frame, data = decoder.decompressobj(), []
+            while not frame.eof:
+                if at >= len(view):
+                    raise ValueError("the archive ends inside a record")
+                data.append(frame.decompress(view[at:at + STEP_BYTES]))
+                at = min(at + STEP_BYTES, len(view))
+            yield b"".join(data)
+            at -= len(frame.unused_data)
         elif magic[1:] == DICTIONARY_MAGIC[1:] and 0x50 <= magic[0] <= 0x5F and at + 8 <= len(view):
             size = struct.unpack("<I", view[at + 4:at + 8])[0]
             if at + 8 + size > len(view):

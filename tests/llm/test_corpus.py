@@ -106,7 +106,9 @@ def test_large_groups_are_linked_across_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
-def test_decontamination_finds_long_and_short_items(spark):
+@pytest.mark.parametrize("broadcast_windows", [5_000_000, 1])
+def test_decontamination_finds_long_and_short_items(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     rng = random.Random(7)
     passage, clean = words(rng, 25), words(rng, 60)
     items = [("q1", " ".join(passage)), ("q2", "Tiny, item!"), ("q3", None), ("q4", "..."), ("q5", " ".join(passage[3:14]))]
