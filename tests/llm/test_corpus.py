@@ -225,9 +225,10 @@ def test_search_opens_further_blocks_and_keeps_ties(spark, monkeypatch):
     texts = [" ".join(rng.choices(vocabulary, k=30)) for _ in range(150)] * 3
     docs = docs_of(spark, texts)
     one = sorted(search.top_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id").collect())
-    monkeypatch.setattr(search, "SHARD_WORDS", 4000)
-    monkeypatch.setattr(search, "QUERIES", 10)
+    monkeypatch.setattr(search, "SHARD_POSTINGS", 1000)
+    monkeypatch.setattr(search, "QUERY_TERMS", 200)
     monkeypatch.setattr(search, "BLOCK", 2)
+    monkeypatch.setattr(search, "FIRST_BLOCKS", 3)
     assert one == sorted(search.top_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id").collect())
     best = {r["query_id"]: r["doc_id"] for r in one if r["rank"] == 1}
     assert all(found == (query % 150 if query >= 150 else query + 150) for query, found in best.items())
