@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,8 +62,10 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         # Contractions, strings that may be special tokens, letters whose lower case
-        # depends on their neighbours and characters that may combine stay whole.
-        if KEEP_WHOLE.search(word) or not is_normalized("NFC", word):
+        # depends on their neighbours and characters that may combine stay whole; so do
+        # characters newer than Python's tables, which may be letters.
+        if KEEP_WHOLE.search(word) or not is_normalized("NFC", word) or (
+                not word.isascii() and "Cn" in map(category, word)):
             return self.whole(word)
         if len(self) >= MAX_WORDS:
             self.clear()
