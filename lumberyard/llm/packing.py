@@ -62,14 +62,16 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         # Contractions, strings that may be special tokens, letters whose lower case
-        # depends on their neighbours and characters that may combine stay whole; so do
-        # characters newer than Python's tables, which may be letters.
-        if KEEP_WHOLE.search(word) or not is_normalized("NFC", word) or (
-                not word.isascii() and "Cn" in map(category, word)):
+        # depends on their neighbours and characters that may combine stay whole.
+        if KEEP_WHOLE.search(word) or not is_normalized("NFC", word):
+            return self.whole(word)
+        runs = RUNS.findall(word)
+        # Characters newer than Python's tables may be letters and belong to the run beside them.
+        if len(runs) > 1 and not word.isascii() and "Cn" in map(category, "".join(r for r in runs if not r.isalpha())):
             return self.whole(word)
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = found = b"".join(map(self.run, RUNS.findall(word)))
+        self[word] = found = b"".join(map(self.run, runs))
         return found
 
     def encode(self, text: str) -> bytes:
