@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumberyard.functions.sql import register_split_words
 from lumberyard.operators import keyed as ops
 from lumberyard.operators import messages as msg
+from lumberyard.operators import phrases
 from lumberyard.session import new_run_dir
 from lumberyard.sources.tables import read_table
 
@@ -58,6 +59,11 @@ def substring_search(spark: SparkSession, data_dir: str, query: str = "Hello") -
             .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-word phrases that make up at least a thousandth of all messages' phrases."""
+    return phrases.frequent_phrases(words_messages(spark, data_dir), "value")
+
+
 def message_publish(spark: SparkSession, data_dir: str, topic: str = "word_counts",
                     bootstrap_servers: str | None = None) -> DataFrame:
     """Word counts published as broker records (``key = word``, ``value = word:count``).
@@ -123,3 +129,11 @@ SELECT 'word_counts' AS topic, word AS key, word || ':' || CAST(count AS VARCHAR
        CAST(NULL AS INTEGER) AS partition
 FROM ({WORD_COUNT_SQL})
 """
+
+FREQUENT_PHRASES_SQL = r"""
+WITH w AS (SELECT regexp_extract_all(value, '[^ \t]+') AS w FROM broker_messages WHERE topic = 'words'),
+p AS (SELECT unnest(list_transform(range(1, len(w) - 1), lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS phrase
+      FROM w WHERE len(w) >= 3)
+SELECT phrase, count(*) AS count, count(*) / (SELECT count(*) FROM p) AS share
+FROM p GROUP BY 1 HAVING count(*) * 1000 >= (SELECT count(*) FROM p)
+"""
