@@ -62,19 +62,19 @@ def partitioned_by_key(messages: DataFrame, partitions: int = 3, suffix: str = "
                     "key", "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")))
 
 
-def flagged_details(messages: DataFrame, flag: str = "Y") -> DataFrame:
+def flagged_details(messages: DataFrame, flag: str = "Y", keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Records whose JSON value is an object with ``ob_test == flag`` and an object ``detail``.
 
-    ``detail`` comes back as a text map (a repeated field keeps its last occurrence);
-    unparsable values are skipped."""
+    ``detail`` comes back as a text map (a repeated field keeps its last occurrence), beside
+    the ``keep`` columns; unparsable values are skipped."""
     # A value with text after its object lacks the mark that follows it here.
     parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(END)), object_schema("ob_test:string,detail:map<string,string>"))
 
     def valid(j):
         first = F.get(j, F.lit(0))
         return ends_with_object(j) & (first.getField("ob_test") == flag) & first.getField("detail").isNotNull()
-    return (parsed_rows(messages, ["topic", "partition", "offset"], parsed, valid, "_j")
-            .select("topic", "partition", "offset", last_wins(F.col("_j")[0]["detail"]).alias("detail")))
+    return (parsed_rows(messages, list(keep), parsed, valid, "_j")
+            .select(*keep, last_wins(F.col("_j")[0]["detail"]).alias("detail")))
 
 
 def details_to_cells(details: DataFrame, family: str = "cf1") -> DataFrame:
@@ -101,3 +101,13 @@ def details_to_columns(details: DataFrame, fields: list[str]) -> DataFrame:
     """Trimmed detail fields looked up by name (a comma in a value shifts nothing)."""
     return details.select("partition", "offset",
                           *[jtrim(F.col("detail").getItem(f)).alias(f) for f in fields])
+
+
+def newest_details(messages: DataFrame, fields: list[str]) -> DataFrame:
+    """The newest flagged record (``newest``) of each ``row_key``, by timestamp, partition and offset.
+
+    Its ``fields`` are trimmed; one that it lacks is null, whatever older records had."""
+    details = flagged_details(messages, keep=("partition", "offset", "timestamp"))
+    row_key = F.col("detail").getItem("rowKey")
+    record = F.struct("timestamp", "partition", "offset", *[jtrim(F.col("detail").getItem(f)).alias(f) for f in fields])
+    return (details.where(row_key.isNotNull()).groupBy(row_key.alias("row_key")).agg(F.max(record).alias("newest")))

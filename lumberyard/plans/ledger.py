@@ -145,6 +145,11 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.linked_customer_groups(stored(L.qualifying_rows(_cells(spark, data_dir)), "qualifying_rows"))
 
 
+def counterparty_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by their weight in the network of customers and accounts over all months."""
+    return L.counterparty_influence(L.qualifying_rows(_cells(spark, data_dir)))
+
+
 def normalize_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ``account|month`` pair keys of the ledger rows, split back."""
     return L.normalize_keys(L.ledger_rows(_cells(spark, data_dir)))

@@ -241,6 +241,27 @@ def flagged_to_table(messages_stream: DataFrame, table: str, checkpoint: str,
     return w.toTable(table)
 
 
+def current_details(messages_stream: DataFrame, checkpoint: str, fields: tuple[str, ...] = ("name", "age", "uuid"),
+                    available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Keep the newest flagged detail record per key in a table that replaces rows in place.
+
+    The table is the query's own state below ``checkpoint``: one row per key, of which Spark
+    drops replaced versions while the stream runs (``spark.sql.streaming.minBatchesToRetain``
+    sets how many batches back they stay).  A batch read twice changes nothing.
+    :func:`read_current_details` returns the table."""
+    w = (messages.newest_details(messages_stream, list(fields)).writeStream.outputMode("update").format("noop")
+         .option("checkpointLocation", checkpoint))
+    return _trigger(w, available_now, interval).start()
+
+
+def read_current_details(spark, checkpoint: str) -> DataFrame:
+    """The table of :func:`current_details` as of its last finished batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # Key and value are structs of one field each, named by Spark.
+    key, newest = (F.col(side).getField(state.schema[side].dataType.names[0]) for side in ("key", "value"))
+    return state.select(key.alias("row_key"), newest.alias("newest")).select("row_key", "newest.*")
+
+
 def jdbc_append_handler(url: str, table: str, transform=None, properties: dict[str, str] | None = None):
     """A :func:`per_batch` handler appending each batch (after ``transform``) to a JDBC table."""
     from lumberyard.sources.jdbc import write_table
