@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumberyard.functions.text import jtrim
 from lumberyard.operators import cells as C
 from lumberyard.operators import ledger as L
+from lumberyard.operators.regions import key_regions, write_regions
 from lumberyard.session import new_run_dir
 from lumberyard.sources.tables import read_table, stored
 
@@ -150,6 +151,15 @@ def counterparty_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.counterparty_influence(L.qualifying_rows(_cells(spark, data_dir)))
 
 
+def bulk_load_regions(spark: SparkSession, data_dir: str, regions: int = 16) -> DataFrame:
+    """Cells cut by row key into regions of like size, each written in key order; returns the regions."""
+    cells = stored(C.distinct_rows(_cells(spark, data_dir)), "distinct_cells")
+    borders = stored(key_regions(cells, regions), "regions")
+    write_regions(cells, [row[0] for row in borders.orderBy("region").select("start_key").collect()],
+                  new_run_dir(spark, "region_files"))
+    return borders
+
+
 def normalize_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ``account|month`` pair keys of the ledger rows, split back."""
     return L.normalize_keys(L.ledger_rows(_cells(spark, data_dir)))
