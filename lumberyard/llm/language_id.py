@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumberyard.sources.tables import read_table
@@ -137,13 +137,20 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return found[:-1], int(found[-1])
 
 
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = pd.DataFrame([term_counts(t) for t in batch["text"]], columns=["terms", "counts"], index=batch.index, dtype="object")
+        yield batch[["at", "label", "rank"]].join(found)
+
+
 def fit(docs: DataFrame, key: str, text: str, label: str, sample: int = 4000, epochs: int = 3) -> Model | None:
     """Fit a model on the rows of ``docs`` that have a text with a letter and a label.
 
     Document frequencies cover all of them; the weights and the temperature use a
     random but repeatable sample (chosen by a hash of ``key`` and text) of about ``sample``
     documents.  Every label has an equal part in it, or all its documents if they are
-    fewer, and at least one.  A fifth of each label's part is for the temperature.  Without
+    fewer, and at least one.  A fifth of each label's part is for the temperature.  Of a sampled
+    text only its n-gram counts, which do not grow with its length, leave the task.  Without
     any such row there is no model."""
     usable = (docs.where(F.col(label).isNotNull() & F.col(text).rlike(HAS_LETTER))
               .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
@@ -161,17 +168,18 @@ def fit(docs: DataFrame, key: str, text: str, label: str, sample: int = 4000, ep
     limits = {name: min(2 ** 63 - 1, int((part + 6 * part ** 0.5 + 20) / count * 2 ** 64) - 2 ** 63)
               for name, count in counts.items()}
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    chosen = usable.where(F.col("at") <= F.element_at(limit, F.col("label"))).toPandas().sort_values(["at", "label", "text"])
-    rank = chosen.groupby("label").cumcount()
-    chosen, rank = chosen[rank < part], rank[rank < part]
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("at", "text")) - 1
+    drawn = usable.where(F.col("at") <= F.element_at(limit, F.col("label"))).withColumn("rank", rank).where(F.col("rank") < part)
+    chosen = drawn.mapInPandas(_counted, "at long, label string, rank int, terms array<int>, counts array<long>").toPandas()
+    chosen = chosen.sort_values(["at", "label", "rank"])
     # Documents for the temperature come first; a label's only document is for the weights.
-    last = (rank % 5 != 1).to_numpy()
+    last = (chosen["rank"] % 5 != 1).to_numpy()
     chosen, held = chosen.iloc[np.argsort(last, kind="stable")], int((~last).sum())
     seen, total = document_frequencies(usable, "text")
     idf = np.log((1 + total) / (1 + seen)) + 1
     labels = sorted(chosen["label"].unique())
     targets = np.searchsorted(labels, chosen["label"])
-    vectors = [_vector(*term_counts(t), idf) for t in chosen["text"]]
+    vectors = [_vector(np.asarray(terms), np.asarray(counts), idf) for terms, counts in zip(chosen["terms"], chosen["counts"])]
     weights, bias = fit_ftrl(vectors[held:], targets[held:], len(labels), epochs)
     used = np.flatnonzero(weights.any(axis=1))
     slots = np.zeros(1 << BITS, np.int32)
