@@ -3,7 +3,7 @@
 A visit may hold a large share of all events, so it is never gathered as a list.  Events
 are read in order of time within short slices, each in a task of its own, and a slice hands
 on a shortened sequence that contains exactly the same paths; the sequences of a device's
-slices are then joined to visits and shortened in the same way.
+slices are then joined to visits, a few hours at a time, and shortened in the same way.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ LONGEST = 5
 #: Sequences are shortened each time they have grown by so many events.
 ROOM = 1000
 SLICE_MS = 10_000
+#: Visits are first joined within spans of time; a multiple of the slice.
+SPAN_MS = 21_600_000
 PIECES = "mid string, first long, last long, names array<string>"
 
 
@@ -80,8 +82,14 @@ def visits(events: DataFrame, gap_ms: int = 600_000, slice_ms: int = SLICE_MS) -
     pieces = (timed.repartition("mid", F.floor(F.col("first") / slice_ms)).sortWithinPartitions("mid", "first", "line_id", "event_pos")
               .select("mid", "first", F.col("first").alias("last"), F.array("event_name").alias("names"))
               .mapInPandas(_joined(lambda a, b: a[0] == b[0] and a[1] // slice_ms == b[1] // slice_ms), PIECES))
-    return (pieces.repartition("mid").sortWithinPartitions("mid", "first")
-            .mapInPandas(_joined(lambda a, b: a[0] == b[0] and b[1] - a[2] <= gap_ms), PIECES))
+    span = F.floor(F.col("first") / SPAN_MS)
+    joined = stored(pieces.repartition("mid", span).sortWithinPartitions("mid", "first")
+                    .mapInPandas(_joined(lambda a, b: a[0] == b[0] and a[1] // SPAN_MS == b[1] // SPAN_MS and b[1] - a[2] <= gap_ms),
+                                 PIECES), "visits")
+    # Only a visit near the border of its span can go on in another one.
+    near = (F.col("first") % SPAN_MS <= gap_ms) | (SPAN_MS - F.col("last") % SPAN_MS <= gap_ms)
+    return joined.where(~near).unionAll(joined.where(near).repartition("mid").sortWithinPartitions("mid", "first")
+                                        .mapInPandas(_joined(lambda a, b: a[0] == b[0] and b[1] - a[2] <= gap_ms), PIECES))
 
 
 def contained(names: Sequence[str], length: int, known: set[tuple[str, ...]]) -> set[tuple[str, ...]]:

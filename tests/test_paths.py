@@ -30,7 +30,8 @@ def test_common_paths_equal_brute_force(spark):
     rng = random.Random(5)
     events, line = [], 0
     for device in range(40):
-        time = 0
+        # Near the border of two spans.
+        time = paths.SPAN_MS - rng.choice([0, 1, 600_000, 2_000_000])
         for _ in range(rng.choice([1, 3, 12, 30])):
             # Steps on either side of the silence that ends a visit, and events at the same moment.
             time += rng.choice([0, 0, 1000, 9_999, 250_000, 600_000, 600_001])
