@@ -17,6 +17,7 @@ Everything runs on built-in functions: the trained trees become one column expre
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml.classification import GBTClassifier
@@ -185,32 +186,33 @@ def trees_margin(description: str, values: dict[str, Column]) -> Column:
     return total
 
 
-def fit_margin(docs: DataFrame, key: str, text: str, sample: int = 20_000, precision: float = 0.98) -> tuple[str, dict]:
+def fit_margin(docs: DataFrame, key: str, text: str, precision: float = 0.98) -> tuple[str, dict]:
     """Description of the trees and, per kind, the least margin to accept.
 
-    Learns from at most ``sample`` candidates, those of the documents with the smallest
-    hashes of ``key``; a third is held back.  The threshold of a kind is the smallest
+    Learns from the candidates of all documents; those of a third, chosen by a hash of
+    ``key``, are held back.  Candidates with the same features are one row with a weight.  The threshold of a kind is the smallest
     margin at which ``precision`` of its held-back candidates above it are strict; a kind
     whose candidates never reach that is not extended.  Proposed cards have the right check
     digit, which failed ones lack, so their threshold is the margin that this share of the
     strict cards reaches.  Without examples of both sorts no span is accepted."""
     spans = F.concat(*[F.transform(side, lambda s: F.struct(s.alias("span"), F.lit(label).alias("label")))
                        for side, label in (("strict", 1.0), ("failed", 0.0))])
-    place = F.xxhash64(F.lit("sample"), key)
-    exploded = (_candidates(docs.select(key, text), text).select(place.alias("at"), F.col(text).alias("_text"),
+    held_back = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(3)) == 0
+    exploded = (_candidates(docs.select(key, text), text).select(held_back.alias("held"), F.col(text).alias("_text"),
                                                                  F.explode(spans).alias("c")))
-    rows = stored(exploded.select("at", F.col("c.label").alias("label"), F.col("c.span.kind").alias("kind"),
+    rows = stored(exploded.select("held", F.col("c.label").alias("label"), F.col("c.span.kind").alias("kind"),
                                   *[c.alias(n) for n, c in _features(F.col("_text"), F.col("c.span")).items()])
-                  .orderBy("at", "kind", *FEATURES).limit(sample), "pii_candidates")
+                  .groupBy("held", "label", "kind", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "pii_candidates")
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return "", {}
     table = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(rows)
-    held = F.pmod("at", F.lit(3)) == 0
-    model = GBTClassifier(maxIter=12, maxDepth=3, maxBins=32, seed=5).fit(table.where(~held))
+    # Spark looks for split points in the square of ``maxBins`` rows: here, in all of them.
+    bins = max(32, math.isqrt(sum(counts.values())) + 1)
+    model = GBTClassifier(maxIter=12, maxDepth=3, maxBins=bins, seed=5, weightCol="weight").fit(table.where("NOT held"))
     margin = trees_margin(model.toDebugString, {name: F.col(name) for name in FEATURES})
-    scored = rows.where(held).groupBy("kind", F.round(margin, 2).alias("margin")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("margin")).collect()
+    scored = rows.where("held").groupBy("kind", F.round(margin, 2).alias("margin")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy("kind", F.desc("margin")).collect()
     cards = sum(row["right"] for row in scored if row["kind"] == "card")
     thresholds, right, total, kind = {}, 0.0, 0, None
     for row in scored:
