@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumberyard.functions.jsonmaps import parsed_rows
 from lumberyard.functions.text import is_digits
 from lumberyard.sources.tables import stored
 
@@ -34,6 +35,8 @@ def shortened(names: Sequence[str], longest: int = LONGEST) -> list[str]:
     of a place is the least number of names after which that search can stand there; a place
     deeper than ``longest`` is never reached.  What is left has at most as many places as
     there are paths, however long the visit."""
+    if len(names) <= longest:
+        return list(names)
     # Of each name, the least depth of all places from which its next place would be found.
     depth: dict[str, int] = {}
     kept = []
@@ -77,8 +80,8 @@ def visits(events: DataFrame, gap_ms: int = 600_000, slice_ms: int = SLICE_MS) -
     A new visit begins after more than ``gap_ms`` of silence; ``slice_ms`` is no longer than that.
     Events without a device or a time belong to no visit."""
     time = F.when(is_digits(F.col("ett"), 1, 18), F.col("ett").cast("bigint"))
-    timed = (events.select("mid", time.alias("first"), "line_id", "event_pos", "event_name")
-             .where((F.col("mid") != "") & F.col("first").isNotNull()))
+    timed = parsed_rows(events, [], F.struct("mid", time.alias("first"), "line_id", "event_pos", "event_name"),
+                        lambda r: (r["mid"] != "") & r["first"].isNotNull(), "r").select("r.*")
     pieces = (timed.repartition("mid", F.floor(F.col("first") / slice_ms)).sortWithinPartitions("mid", "first", "line_id", "event_pos")
               .select("mid", "first", F.col("first").alias("last"), F.array("event_name").alias("names"))
               .mapInPandas(_joined(lambda a, b: a[0] == b[0] and a[1] // slice_ms == b[1] // slice_ms), PIECES))

@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from lumberyard.operators import paths
 
 
@@ -60,3 +62,17 @@ def test_long_visits_are_shortened_on_the_way(spark):
     df = spark.createDataFrame(events, "mid string, ett string, line_id long, event_pos int, event_name string")
     (visit,) = paths.visits(df).collect()
     assert (visit["first"], visit["last"]) == (0, 8_999 * 7) and len(visit["names"]) < 30
+
+
+def test_every_event_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def time(i):
+        read.add(1)
+        return str(i * 1000)
+
+    events = spark.range(500).repartition(2).select(F.lit("d").alias("mid"), time("id").alias("ett"), F.col("id").alias("line_id"),
+                                                    F.lit(0).alias("event_pos"), F.lit("a").alias("event_name"))
+    paths.visits(events)
+    assert read.value == 500
